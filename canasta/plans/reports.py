@@ -11,11 +11,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canasta.operators import approximate as approx
 from canasta.operators import categories as cat
 from canasta.operators import customers as cust
 from canasta.operators import distribution as dist
+from canasta.operators import mining
+from canasta.operators import quality as qual
 from canasta.operators import summary as summ
 from canasta.operators import timeseries as ts
+from canasta.sources import archives, blobs
 from canasta.sources.tables import BasketTables
 
 Stores = Iterable[int] | None
@@ -235,3 +239,94 @@ def correlation_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_customers(spark: SparkSession, root: str, n: int = 5000, seed: int = 42) -> DataFrame:
     return cust.sample_customers(customer_features(spark, root), n, seed)
+
+
+# Data quality
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return qual.data_quality_report(t.lines(), t.links(), t.categories())
+
+
+def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    return qual.duplicate_lines(_t(spark, root).lines())
+
+
+def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    return qual.delivery_profile(_t(spark, root).lines())
+
+
+# Approximate reports
+
+def approx_distinct_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_day(_t(spark, root).sizes())
+
+
+def approx_basket_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_basket_size_quantiles(_t(spark, root).sizes())
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(_t(spark, root).units())
+
+
+# Bought-together analysis
+
+def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return mining.product_pair_counts(_t(spark, root).baskets())
+
+
+def association_rules(spark: SparkSession, root: str, min_support: float = 0.01,
+                      min_confidence: float = 0.2) -> DataFrame:
+    return mining.association_rules(_t(spark, root).baskets(), min_support, min_confidence)
+
+
+def category_association_rules(spark: SparkSession, root: str, min_support: float = 0.05,
+                               min_confidence: float = 0.3) -> DataFrame:
+    t = _t(spark, root)
+    return mining.category_association_rules(t.units(), t.product_names(), min_support, min_confidence)
+
+
+def recommend_from_rules(spark: SparkSession, root: str, min_support: float = 0.01,
+                         min_confidence: float = 0.2, n: int = 5) -> DataFrame:
+    t = _t(spark, root)
+    rules = mining.mine_rules(mining.basket_item_sets(t.baskets()), min_support, min_confidence)
+    return mining.recommend_from_rules(t.units(), rules, n)
+
+
+# Storage-container blobs
+
+def import_cloud_blobs(spark: SparkSession, root: str) -> DataFrame:
+    return blobs.import_cloud_blobs(_t(spark, root).blobs())
+
+
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return blobs.read_snapshots(_t(spark, root).blobs())
+
+
+def latest_snapshot(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    return blobs.latest_snapshot(_t(spark, root).blobs(), path)
+
+
+def snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
+    return blobs.snapshot_tables(blobs.latest_snapshot(_t(spark, root).blobs()))
+
+
+def read_items_json(spark: SparkSession, root: str) -> DataFrame:
+    return blobs.read_items_json(_t(spark, root).blobs())
+
+
+def upsert_cloud_units(spark: SparkSession, root: str) -> DataFrame:
+    merged = blobs.upsert_cloud_units(_t(spark, root).blobs())
+    return merged.select("transaction_id", "date", "store_id", "customer_id", "product_id",
+                         "source_path")
+
+
+# ZIP deliveries
+
+def unpack_zip_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return archives.unpack_zip_deliveries(_t(spark, root).archives())
+
+
+def zip_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    return archives.zip_delivery_profile(_t(spark, root).archives())
