@@ -98,3 +98,10 @@ SELECT c.category_id, regexp_replace(c.category_name, '^\s+|\s+$', '', 'g') AS c
          WHERE l.category_id = c.category_id) AS productos
 FROM category_catalog c
 """
+
+LOAD_CATALOG_SQL = r"""
+SELECT DISTINCT l.product_id, l.category_id,
+       regexp_replace(c.category_name, '^\s+|\s+$', '', 'g') AS category_name
+FROM product_category_links l JOIN category_catalog c ON l.category_id = c.category_id
+WHERE l.product_id IS NOT NULL
+"""

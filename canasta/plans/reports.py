@@ -15,7 +15,7 @@ from canasta.operators import approximate as approx
 from canasta.operators import categories as cat
 from canasta.operators import customers as cust
 from canasta.operators import distribution as dist
-from canasta.operators import mining
+from canasta.operators import mining, models
 from canasta.operators import quality as qual
 from canasta.operators import summary as summ
 from canasta.operators import timeseries as ts
@@ -330,3 +330,13 @@ def unpack_zip_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def zip_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     return archives.zip_delivery_profile(_t(spark, root).archives())
+
+
+# Models
+
+def segment_customers(spark: SparkSession, root: str, k: int = 4, seed: int = 42) -> DataFrame:
+    return models.segment_customers(customer_features(spark, root), k, seed)
+
+
+def recommend_collaborative(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return models.recommend_collaborative(_t(spark, root).units(), n)
