@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canasta.operators.categories import category_units
 
 
 def box_stats(histogram: DataFrame, group: str) -> DataFrame:
@@ -43,13 +42,15 @@ def box_stats(histogram: DataFrame, group: str) -> DataFrame:
 def box_units_by_category(units: DataFrame, names: DataFrame, limit: int = 12) -> DataFrame:
     """Units per basket for the ``limit`` named categories with most units,
     over the baskets holding each category."""
-    top = (category_units(units, names, named_only=True)
+    per_basket = (units.join(names, "product_id", "inner")
+                  .groupBy("category_name", "transaction_id").agg(F.count("*").alias("value")))
+    # Category volume is the sum of its per-basket units, so the ranking
+    # reuses the same aggregate (and its shuffle) instead of a second scan.
+    top = (per_basket.groupBy("category_name").agg(F.sum("value").alias("unidades"))
            .orderBy(F.desc("unidades"), "category_name").limit(limit)
            .select("category_name"))
-    chosen = names.join(top, "category_name", "left_semi")
-    per_basket = (units.join(chosen, "product_id", "inner")
-                  .groupBy("category_name", "transaction_id").agg(F.count("*").alias("value")))
-    histogram = per_basket.groupBy("category_name", "value").agg(F.count("*").alias("freq"))
+    chosen = per_basket.join(top, "category_name", "left_semi")
+    histogram = chosen.groupBy("category_name", "value").agg(F.count("*").alias("freq"))
     return box_stats(histogram, "category_name")
 
 

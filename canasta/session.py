@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library is written against.
 DEFAULT_CONF = {
@@ -75,3 +75,16 @@ def local_path(path: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the session has cores.
+
+    A small input in one Parquet row group is read by one task, which then
+    does all the downstream row work (exploding products, parsing blobs).
+    Large inputs already have many splits and are returned unchanged, so
+    this never adds a shuffle where the scan is already parallel."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

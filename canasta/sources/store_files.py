@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canasta.functions.cleaning import parse_iso_date, product_ids
+from canasta.session import spread_small_input
 from canasta.sources.schemas import BASKET_LINES_SCHEMA, RAW_LINE_SCHEMA
 
 LINE_FILE = "_line_file"
@@ -36,7 +37,7 @@ def read_basket_lines(spark: SparkSession, path: str,
     df = spark.read.schema(BASKET_LINES_SCHEMA).parquet(path)
     df = df.select("*", F.col("_metadata.file_path").alias(LINE_FILE),
                    F.col("_metadata.row_index").alias(LINE_INDEX))
-    return filter_stores(df, stores)
+    return spread_small_input(filter_stores(df, stores))
 
 
 def read_store_csv(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
@@ -147,7 +148,11 @@ def basket_sizes(lines: DataFrame) -> DataFrame:
 def units_from_baskets(baskets: DataFrame) -> DataFrame:
     """One row per unit: the basket's columns and one product_id."""
     cols = [c for c in baskets.columns if c != "product_ids"]
-    return baskets.select(*cols, F.explode("product_ids").alias("product_id"))
+    # explode_outer plus a null filter, rather than explode: explode makes
+    # the optimizer infer size(product_ids) > 0 and evaluate the product
+    # parsing a second time, in the scan, for that filter.
+    return (baskets.select(*cols, F.explode_outer("product_ids").alias("product_id"))
+            .where(F.col("product_id").isNotNull()))
 
 
 def empty_raw_lines(spark: SparkSession) -> DataFrame:

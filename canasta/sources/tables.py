@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canasta.session import spread_small_input
 from canasta.sources import catalog, store_files
 
 
@@ -51,7 +52,7 @@ class BasketTables:
         return catalog.product_names(self.links(), self.categories())
 
     def archives(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(self.ARCHIVES))
+        return spread_small_input(self.spark.read.parquet(self.path(self.ARCHIVES)))
 
     def blobs(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(self.BLOBS))
+        return spread_small_input(self.spark.read.parquet(self.path(self.BLOBS)))
