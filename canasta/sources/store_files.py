@@ -48,10 +48,8 @@ def read_store_csv(spark: SparkSession, path: str, relative_to: str | None = Non
     task, so a file must stay under 2 GB; scale comes from many files.
     ``source_file`` is the path relative to ``relative_to`` when given.
     """
-    files = (spark.read.option("wholetext", "true")
-             .option("pathGlobFilter", "*_Tran.csv")
-             .option("recursiveFileLookup", "true")
-             .text(path)
+    files = (spark.read
+             .text(path, wholetext=True, pathGlobFilter="*_Tran.csv", recursiveFileLookup=True)
              .select(F.col("value"), F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_modification_time").alias("delivered_at")))
     return lines_from_text(files, relative_to)
