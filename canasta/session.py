@@ -88,3 +88,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and return the
+    written table: cuts the lineage in a single job (a reliable
+    ``checkpoint()`` computes an unpersisted plan twice) and survives the
+    loss of executors, since the files live in the shared folder."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
