@@ -45,6 +45,26 @@ def kpis(baskets: DataFrame) -> DataFrame:
     return _units_or_empty(baskets).agg(*_kpi_columns())
 
 
+def joined_unit_rows(units: DataFrame, links: DataFrame) -> DataFrame:
+    """Units left-joined to the raw bridge rows, duplicates and unknown
+    categories included: one row per unit and bridge row. Counting these
+    rows reproduces totals taken after the category join, which overstate
+    units when a product has several bridge rows."""
+    return units.join(links.select("product_id"), "product_id", "left")
+
+
+def kpis_after_join(baskets: DataFrame, units: DataFrame, links: DataFrame) -> DataFrame:
+    """The headline KPIs with units counted after the category join."""
+    inflated = joined_unit_rows(units, links).agg(F.count("*").alias("u"))
+    plain = kpis(baskets)
+    u = inflated.scalar()
+    return plain.select(
+        u.alias("total_unidades"), "total_transacciones", "clientes_unicos", "productos_distintos",
+        "tiendas",
+        F.coalesce(F.bround(ratio(u, F.col("total_transacciones")), 1), F.lit(0.0))
+        .alias("promedio_productos_por_transaccion"))
+
+
 def kpis_by_store(baskets: DataFrame) -> DataFrame:
     """The headline KPIs for each store with baskets."""
     return _units_or_empty(baskets).groupBy("store_id").agg(*_kpi_columns())
@@ -68,12 +88,15 @@ def product_units(units: DataFrame, *keys: str) -> DataFrame:
     return units.groupBy(*keys, "product_id").agg(F.count("*").alias("unidades"))
 
 
-def top_products(units: DataFrame, names: DataFrame, n: int = 10) -> DataFrame:
+def top_products(units: DataFrame, names: DataFrame, n: int = 10,
+                 links: DataFrame | None = None) -> DataFrame:
     """Top ``n`` products by units, ties by smaller id, with a category label.
 
     The ranking is a distributed top-k (TakeOrderedAndProject); labels are
-    built for the ``n`` winners only."""
-    top = product_units(units).orderBy(F.desc("unidades"), "product_id").limit(n)
+    built for the ``n`` winners only. With ``links``, units are counted
+    after the join to the raw bridge rows instead (see joined_unit_rows)."""
+    counted = joined_unit_rows(units, links) if links is not None else units
+    top = product_units(counted).orderBy(F.desc("unidades"), "product_id").limit(n)
     labelled = top.join(product_labels(top, names), "product_id", "left")
     w = Window.orderBy(F.desc("unidades"), "product_id")
     return labelled.select(

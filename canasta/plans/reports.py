@@ -31,8 +31,12 @@ def _t(spark: SparkSession, root: str) -> BasketTables:
 
 # Headline figures and rankings
 
-def kpis(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
-    return summ.kpis(_t(spark, root).baskets(stores))
+def kpis(spark: SparkSession, root: str, stores: Stores = None,
+         count_after_join: bool = False) -> DataFrame:
+    t = _t(spark, root)
+    if count_after_join:
+        return summ.kpis_after_join(t.baskets(stores), t.units(stores), t.links())
+    return summ.kpis(t.baskets(stores))
 
 
 def kpis_by_store(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +48,11 @@ def kpis_by_store_month(spark: SparkSession, root: str) -> DataFrame:
     return summ.kpis_by_store_month(t.sizes(), t.baskets())
 
 
-def top_products(spark: SparkSession, root: str, stores: Stores = None, n: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, root: str, stores: Stores = None, n: int = 10,
+                 count_after_join: bool = False) -> DataFrame:
     t = _t(spark, root)
-    return summ.top_products(t.units(stores), t.product_names(), n)
+    links = t.links() if count_after_join else None
+    return summ.top_products(t.units(stores), t.product_names(), n, links)
 
 
 def top_customers(spark: SparkSession, root: str, stores: Stores = None, n: int = 10) -> DataFrame:

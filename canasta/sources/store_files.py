@@ -94,6 +94,14 @@ def source_file_expr(path: Column, relative_to: str | None) -> Column:
                   F.substring(path, F.instr(path, tail) + len(tail), 1 << 30)).otherwise(path)
 
 
+def union_lines(*frames: DataFrame) -> DataFrame:
+    """Combine per-store (or per-delivery) line tables, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def filter_stores(df: DataFrame, stores: Iterable[int] | None) -> DataFrame:
     """Keep the listed stores; None or an empty list keeps all."""
     if stores is None:

@@ -113,3 +113,10 @@ def test_category_share_sums_to_one(spark, nine):
 def test_basket_quantities(spark, nine):
     got = {(p, q): b for p, q, b in rows(reports.basket_quantities(spark, nine))}
     assert got[(3, 5)] == 1 and got[(3, 2)] == 1 and got[(3, 1)] == 5
+
+
+def test_counting_after_the_category_join(spark, nine):
+    # Product 3 has two bridge rows and product 20 a duplicated one.
+    assert rows(reports.kpis(spark, nine, count_after_join=True))[0][0] == 35
+    got = rows(reports.top_products(spark, nine, count_after_join=True))
+    assert [(r[1], r[4]) for r in got] == [(3, 24), (1, 5), (20, 4), (7, 1), (99, 1)]
