@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # Weekday names shown in reports, Monday first (day_order 0 to 6).
 WEEKDAY_NAMES = ["Lunes", "Martes", "Miercoles", "Jueves", "Viernes", "Sabado", "Domingo"]
 
-GRAINS = ("dia", "semana", "mes")
-
 
 def day_order(date: Column) -> Column:
     """0 for Monday to 6 for Sunday."""

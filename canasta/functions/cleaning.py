@@ -56,10 +56,6 @@ def trim_space(c: Column | str) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def round_half_even(c: Column, places: int = 1) -> Column:
-    return F.bround(c, places)
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double; null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

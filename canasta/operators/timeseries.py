@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 
 from canasta.functions import calendar
 
-METRICS = ("transacciones", "unidades")
-
-
 def _metric(metric: str) -> F.Column:
     if metric in ("transacciones", "transactions", "baskets"):
         return F.count("*")

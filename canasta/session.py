@@ -3,7 +3,6 @@ folder for lineage cuts and written intermediate tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,10 +72,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer partitions than the session has cores.
 
