@@ -37,7 +37,7 @@ def read_basket_lines(spark: SparkSession, path: str,
     df = spark.read.schema(BASKET_LINES_SCHEMA).parquet(path)
     df = df.select("*", F.col("_metadata.file_path").alias(LINE_FILE),
                    F.col("_metadata.row_index").alias(LINE_INDEX))
-    return spread_small_input(filter_stores(df, stores))
+    return spread_small_input(filter_stores(df, stores), LINE_FILE, LINE_INDEX)
 
 
 def read_store_csv(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
