@@ -27,42 +27,52 @@ def _file_store(source_file: F.Column) -> F.Column:
 
 
 def data_quality_report(lines: DataFrame, links: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per check with the number of raw rows showing the defect."""
+    """One row per check with the number of raw rows showing the defect.
+
+    Every line check depends only on the line's content, so all of them
+    are computed on distinct lines with their number of copies: one scan,
+    one shuffle (identical lines collapse map-side before it), and the
+    token check explodes the distinct lines weighted by their copies."""
     raw = lines.select(*RAW_COLUMNS)
+    distinct = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
     tokens = all_tokens(F.col("products"))
-    line_stats = raw.agg(
-        F.count("*").alias("lines"),
-        F.count_if(parse_iso_date(F.col("date")).isNull()).alias("bad_date"),
-        F.count_if(F.col("store_id").isNull()).alias("null_store"),
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("store_id").isNotNull()
-                   & ~F.col("store_id").eqNullSafe(_file_store(F.col("source_file"))))
+
+    def weighted(cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0))
+
+    line_stats = distinct.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("lines"),
+        weighted(parse_iso_date(F.col("date")).isNull()).alias("bad_date"),
+        weighted(F.col("store_id").isNull()).alias("null_store"),
+        weighted(F.col("customer_id").isNull()).alias("null_customer"),
+        weighted(F.col("store_id").isNotNull()
+                 & ~F.col("store_id").eqNullSafe(_file_store(F.col("source_file"))))
         .alias("store_file_mismatch"),
-        F.count_if(F.size(tokens) == 0).alias("empty_basket"),
-        F.count_if(F.exists(tokens, lambda t: ~t.rlike(r"^\d+$"))).alias("bad_token_lines"),
+        weighted(F.size(tokens) == 0).alias("empty_basket"),
+        weighted(F.exists(tokens, lambda t: ~t.rlike(r"^\d+$"))).alias("bad_token_lines"),
+        (F.coalesce(F.sum("copies"), F.lit(0)) - F.count("*")).alias("repeated_lines"),
     )
-    distinct_lines = raw.distinct().agg(F.count("*")).scalar()
 
-    digit_units = (raw.select(F.explode(tokens).alias("t")).where(F.col("t").rlike(r"^\d+$"))
-                   .select(F.col("t").try_cast("bigint").alias("product_id"))
-                   .groupBy("product_id").agg(F.count("*").alias("n")))
+    digit_units = (distinct.select("copies", F.explode(tokens).alias("t"))
+                   .where(F.col("t").rlike(r"^\d+$"))
+                   .select("copies", F.col("t").try_cast("bigint").alias("product_id"))
+                   .groupBy("product_id").agg(F.sum("copies").alias("n")))
     present = links.select("product_id").distinct()
     uncatalogued = (digit_units.join(present, "product_id", "left_anti")
                     .agg(F.coalesce(F.sum("n"), F.lit(0))).scalar())
 
     ids = categories.select("category_id").distinct().withColumn("known", F.lit(True))
-    link_stats = links.join(ids, "category_id", "left").agg(
-        F.count("*").alias("link_rows"),
-        F.count_if(F.col("known").isNull()).alias("unknown_category_links"))
-    distinct_links = links.distinct().agg(F.count("*")).scalar()
-    link_row = link_stats.select(
-        (F.col("link_rows") - distinct_links).alias("duplicate_links"), "unknown_category_links")
+    link_groups = (links.groupBy("product_id", "category_id").agg(F.count("*").alias("copies"))
+                   .join(ids, "category_id", "left"))
+    link_stats = link_groups.agg(
+        (F.coalesce(F.sum("copies"), F.lit(0)) - F.count("*")).alias("duplicate_links"),
+        F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("copies"))), F.lit(0))
+        .alias("unknown_category_links"))
 
     values = line_stats.select(
-        "*", (F.col("lines") - distinct_lines).alias("repeated_lines"),
-        uncatalogued.cast("long").alias("uncatalogued_units"),
-        link_row.select("duplicate_links").scalar().alias("duplicate_links"),
-        link_row.select("unknown_category_links").scalar().alias("unknown_category_links"))
+        "*", uncatalogued.cast("long").alias("uncatalogued_units"),
+        link_stats.select("duplicate_links").scalar().alias("duplicate_links"),
+        link_stats.select("unknown_category_links").scalar().alias("unknown_category_links"))
     pairs = F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("rows"))
                       for c in QUALITY_CHECKS])
     return values.select(F.inline(pairs))
