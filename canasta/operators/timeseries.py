@@ -75,9 +75,12 @@ def weekday_week_pivot(sizes: DataFrame, iso_year: int = 2013) -> DataFrame:
     ISO year; null where a weekday has no basket in that week."""
     d = F.col("date")
     weeks = list(range(1, 54))
-    counts = (sizes.where(calendar.iso_year(d) == iso_year)
-              .select(calendar.day_order(d).alias("day_order"), calendar.iso_week(d).alias("week"))
-              .groupBy("day_order").pivot("week", weeks).agg(F.sum(F.lit(1))))
+    # Count per (weekday, week) first; the pivot then reshapes at most
+    # 7 x 53 aggregated rows instead of evaluating 53 columns per basket.
+    cells = (sizes.where(calendar.iso_year(d) == iso_year)
+             .groupBy(calendar.day_order(d).alias("day_order"), calendar.iso_week(d).alias("week"))
+             .agg(F.count("*").alias("n")))
+    counts = cells.groupBy("day_order").pivot("week", weeks).agg(F.first("n"))
     spark = sizes.sparkSession
     out = weekday_rows(spark).join(counts, "day_order", "left")
     return out.select("day_order", "dia",
