@@ -49,3 +49,13 @@ SELECT source_file, max(delivered_at) AS delivered_at, count(*) AS lines,
        count(*) FILTER (WHERE ok AND d < CAST(timezone('UTC', delivered_at) AS DATE) - 7) AS late_lines
 FROM flagged GROUP BY source_file
 """
+
+QUARANTINED_LINES_SQL = r"""
+WITH raw AS (
+  SELECT *, TRY_CAST(NULLIF(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), '') AS DATE) AS d
+  FROM basket_lines)
+SELECT source_file, delivered_at, date, store_id, customer_id, products,
+       CASE WHEN d IS NULL THEN 'bad_date' WHEN store_id IS NULL THEN 'null_store'
+            ELSE 'null_customer' END AS reject_reason
+FROM raw WHERE d IS NULL OR store_id IS NULL OR customer_id IS NULL
+"""

@@ -121,3 +121,16 @@ SELECT a.store_id AS store_a, b.store_id AS store_b, count(*) AS clientes
 FROM cs a JOIN cs b ON a.customer_id = b.customer_id AND a.store_id < b.store_id
 GROUP BY 1, 2
 """
+
+KPIS_AFTER_JOIN_SQL = BASKETS_CTE + r"""
+SELECT (SELECT count(*) FROM units u LEFT JOIN product_category_links l ON u.product_id = l.product_id)
+         AS total_unidades,
+       (SELECT count(*) FROM baskets) AS total_transacciones,
+       (SELECT count(DISTINCT customer_id) FROM units) AS clientes_unicos,
+       (SELECT count(DISTINCT product_id) FROM units) AS productos_distintos,
+       (SELECT count(DISTINCT store_id) FROM units) AS tiendas,
+       coalesce(round_even((SELECT count(*) FROM units u LEFT JOIN product_category_links l
+                              ON u.product_id = l.product_id)::DOUBLE
+                           / nullif((SELECT count(*) FROM baskets), 0), 1), 0.0)
+         AS promedio_productos_por_transaccion
+"""

@@ -19,7 +19,7 @@ from canasta.operators import mining, models
 from canasta.operators import quality as qual
 from canasta.operators import summary as summ
 from canasta.operators import timeseries as ts
-from canasta.sources import archives, blobs
+from canasta.sources import archives, blobs, store_files
 from canasta.sources.tables import BasketTables
 
 Stores = Iterable[int] | None
@@ -346,3 +346,19 @@ def segment_customers(spark: SparkSession, root: str, k: int = 4, seed: int = 42
 
 def recommend_collaborative(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return models.recommend_collaborative(_t(spark, root).units(), n)
+
+
+# Added reports
+
+def kpis_after_join(spark: SparkSession, root: str) -> DataFrame:
+    """The headline KPIs with units counted over the raw unit-to-bridge join
+    rows: shows how far totals taken after the category join overstate
+    units (products with several or duplicated bridge rows)."""
+    return kpis(spark, root, count_after_join=True)
+
+
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw store lines the basket loader rejects, with the first failing
+    rule (bad_date, null_store, null_customer)."""
+    rejects = store_files.rejected_lines(_t(spark, root).lines())
+    return rejects.drop("transaction_id")
