@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canasta.session import spread_small_input
 from canasta.sources import catalog, store_files
+from canasta.sources.schemas import BASKET_SCHEMA
 
 
 class BasketTables:
@@ -56,3 +58,26 @@ class BasketTables:
 
     def blobs(self) -> DataFrame:
         return spread_small_input(self.spark.read.parquet(self.path(self.BLOBS)))
+
+
+class LoadedTables(BasketTables):
+    """The same accessors over tables already written by the load jobs:
+    ``baskets/`` (partitioned by store, from ``load_store_files``) under
+    ``warehouse``, and the raw catalogue under ``root``. Reports then skip
+    parsing the store lines, and a store list prunes whole partitions."""
+
+    def __init__(self, spark: SparkSession, root: str, warehouse: str):
+        super().__init__(spark, root)
+        self.warehouse = warehouse.rstrip("/")
+
+    def baskets(self, stores: Iterable[int] | None = None) -> DataFrame:
+        df = self.spark.read.schema(BASKET_SCHEMA).parquet(f"{self.warehouse}/baskets")
+        return store_files.filter_stores(df, stores).select(*BASKET_SCHEMA.fieldNames())
+
+    def sizes(self, stores: Iterable[int] | None = None) -> DataFrame:
+        b = self.baskets(stores)
+        return b.select("transaction_id", "date", "store_id", "customer_id",
+                        F.size("product_ids").cast("long").alias("units"))
+
+    def units(self, stores: Iterable[int] | None = None) -> DataFrame:
+        return store_files.units_from_baskets(self.baskets(stores))

@@ -87,3 +87,18 @@ def test_snapshot_round_trip(spark, dirty, tmp_path):
     assert again.kpis == doc.kpis and again.categorias_rentables == doc.categorias_rentables
     kpis = reports.kpis(spark, dirty).collect()[0]
     assert doc.kpis.total_unidades_vendidas == kpis.total_unidades
+
+
+def test_reports_from_loaded_tables_match_raw(spark, dirty, tmp_path):
+    from canasta.operators import categories, summary
+    from canasta.sources.tables import BasketTables, LoadedTables
+    out = str(tmp_path / "wh")
+    jobs.load_store_files(spark, dirty, out)
+    raw, loaded = BasketTables(spark, dirty), LoadedTables(spark, dirty, out)
+    for t in (raw, loaded):
+        t.result = (summary.kpis(t.baskets()).collect(),
+                    sorted(map(tuple, categories.category_totals(t.units(), t.product_names()).collect())),
+                    sorted(map(tuple, summary.kpis_by_store(t.baskets([102])).collect())))
+    assert raw.result == loaded.result
+    plan = loaded.sizes([103])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(store_id" in plan and "103" in plan
