@@ -72,3 +72,10 @@ def test_collaborative_ranks_held_out_purchases_higher(spark):
     assert len(in_group) > 40
     # Held-out products (same taste group) rank well above the median.
     assert np.mean(in_group) < 13
+
+
+def test_empty_input_gives_no_rows(spark, sf001):
+    features = reports.customer_features(spark, sf001, stores=[999])
+    assert models.segment_customers(features).count() == 0
+    units = reports._t(spark, sf001).units([999])
+    assert models.recommend_collaborative(units).count() == 0
