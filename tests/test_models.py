@@ -79,3 +79,15 @@ def test_empty_input_gives_no_rows(spark, sf001):
     assert models.segment_customers(features).count() == 0
     units = reports._t(spark, sf001).units([999])
     assert models.recommend_collaborative(units).count() == 0
+
+
+def test_dense_ids_for_large_identifiers(spark):
+    # Made-up purchases with ids beyond 32 bits, which ALS cannot take directly.
+    big = 10**12
+    rows = [(big + c, big + p) for c in range(20) for p in range(10) if (c + p) % 3]
+    units = spark.createDataFrame(rows, "customer_id long, product_id long")
+    recs = models.recommend_collaborative(units, n=3, rank=3, max_iter=5)
+    got = recs.collect()
+    assert got and all(r.customer_id >= big and r.product_id >= big for r in got)
+    bought = set(rows)
+    assert all((r.customer_id, r.product_id) not in bought for r in got)
