@@ -36,6 +36,13 @@ def digits_to_long(c: Column | str) -> Column:
     return F.when(c.rlike(r"^\d+$"), c.try_cast("bigint"))
 
 
+def integer_field(c: Column | str, type_name: str = "bigint") -> Column:
+    """A delimited text field as an integer when it is an optionally signed
+    run of digits that fits ``type_name``, else null (empty fields too)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(r"^[+-]?\d+$"), c.try_cast(type_name))
+
+
 def product_ids(c: Column | str) -> Column:
     """Digit-only tokens of a white-space separated product list, as bigint,
     in input order with repeats kept; null or blank text gives []."""

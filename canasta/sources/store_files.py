@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canasta.functions.cleaning import parse_iso_date, product_ids
+from canasta.functions.cleaning import integer_field, parse_iso_date, product_ids
 from canasta.session import spread_small_input
 from canasta.sources.schemas import BASKET_LINES_SCHEMA
 
@@ -70,8 +70,8 @@ def lines_from_text(files: DataFrame, relative_to: str | None = None) -> DataFra
         source_file_expr(F.col("file_path"), relative_to).alias("source_file"),
         F.col("delivered_at"),
         F.nullif(F.get(fields, 0), F.lit("")).alias("date"),
-        _int_field(F.get(fields, 1), "int").alias("store_id"),
-        _int_field(F.get(fields, 2), "bigint").alias("customer_id"),
+        integer_field(F.get(fields, 1), "int").alias("store_id"),
+        integer_field(F.get(fields, 2), "bigint").alias("customer_id"),
         F.nullif(F.get(fields, 3), F.lit("")).alias("products"),
         F.col("file_path").alias(LINE_FILE),
         F.col("pos").cast("long").alias(LINE_INDEX),
@@ -79,11 +79,10 @@ def lines_from_text(files: DataFrame, relative_to: str | None = None) -> DataFra
     return typed
 
 
-def _int_field(c: Column, type_name: str) -> Column:
-    return F.when(c.rlike(r"^[+-]?\d+$"), c.try_cast(type_name))
-
-
 def source_file_expr(path: Column, relative_to: str | None) -> Column:
+    """The file path relative to the parent of ``relative_to``, so a file
+    under ``.../landing/2013-01-08/b1/`` becomes ``landing/2013-01-08/b1/...``
+    whatever scheme (``file:``, ``hdfs:``) Spark reports it with."""
     if not relative_to:
         return path
     root = relative_to.rstrip("/")
