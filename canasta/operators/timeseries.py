@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from canasta.functions import calendar
 
@@ -65,9 +64,9 @@ def weekday_week_counts(sizes: DataFrame) -> DataFrame:
 
 def weekday_rows(spark: SparkSession) -> DataFrame:
     """The seven weekdays, Monday first (a fixed dimension)."""
-    schema = T.StructType([T.StructField("day_order", T.IntegerType(), False),
-                           T.StructField("dia", T.StringType(), False)])
-    return spark.createDataFrame(list(enumerate(calendar.WEEKDAY_NAMES)), schema)
+    names = F.array(*[F.lit(n) for n in calendar.WEEKDAY_NAMES])
+    return spark.range(7).select(F.col("id").cast("int").alias("day_order"),
+                                 F.element_at(names, F.col("id").cast("int") + 1).alias("dia"))
 
 
 def weekday_week_pivot(sizes: DataFrame, iso_year: int = 2013) -> DataFrame:
