@@ -15,15 +15,18 @@ def day_order(date: Column) -> Column:
 
 
 def weekday_name(date: Column) -> Column:
+    """Spanish weekday name, Lunes to Domingo."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     return F.element_at(names, F.weekday(date) + 1)
 
 
 def iso_year(date: Column) -> Column:
+    """ISO week-numbering year (2013-12-30 belongs to 2014)."""
     return F.extract(F.lit("YEAROFWEEK"), date).cast("int")
 
 
 def iso_week(date: Column) -> Column:
+    """ISO week number, 1 to 53."""
     return F.weekofyear(date).cast("int")
 
 

@@ -133,6 +133,7 @@ def top_products_by_store(units: DataFrame, n: int = 10) -> DataFrame:
 
 
 def list_stores(sizes: DataFrame) -> DataFrame:
+    """Distinct stores among baskets."""
     return sizes.select("store_id").distinct()
 
 
@@ -155,12 +156,14 @@ def basket_size_distribution(sizes: DataFrame) -> DataFrame:
 
 
 def store_profile(sizes: DataFrame) -> DataFrame:
+    """Baskets and distinct customers per store."""
     return sizes.groupBy("store_id").agg(
         F.count("*").alias("transacciones"),
         F.count_distinct("customer_id").alias("clientes_unicos"))
 
 
 def dataset_profile(sizes: DataFrame) -> DataFrame:
+    """One row: baskets, stores, first and last purchase date."""
     return sizes.agg(
         F.count("*").alias("transacciones"),
         F.count_distinct("store_id").alias("tiendas"),

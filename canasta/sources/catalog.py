@@ -17,10 +17,12 @@ from canasta.sources.schemas import CATEGORY_SCHEMA, LINK_SCHEMA
 
 
 def read_categories(spark: SparkSession, path: str) -> DataFrame:
+    """The category table (Parquet) with its declared schema."""
     return spark.read.schema(CATEGORY_SCHEMA).parquet(path)
 
 
 def read_links(spark: SparkSession, path: str) -> DataFrame:
+    """The product-category bridge (Parquet) with its declared schema."""
     return spark.read.schema(LINK_SCHEMA).parquet(path)
 
 
