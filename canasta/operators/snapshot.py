@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canasta.operators.categories import category_units
+from canasta.functions.cleaning import UNCATEGORIZED
 
 
 def _ranked_list(df: DataFrame, order: list[Column], fields: list[Column]) -> Column:
@@ -24,22 +24,33 @@ def _ranked_list(df: DataFrame, order: list[Column], fields: list[Column]) -> Co
 
 
 def snapshot_document(sizes: DataFrame, units: DataFrame, names: DataFrame, n: int = 10) -> DataFrame:
-    """One row with the five sections of the result document."""
+    """One row with the five sections of the result document.
+
+    Two aggregates feed all sections: baskets and units per (customer,
+    date) give the KPIs, the top customers and the daily series; units per
+    product give the top products and, joined to the catalogue, the
+    category volumes. Each section reads one of them."""
     spark = sizes.sparkSession
-    kpis = sizes.agg(F.struct(F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("total_unidades_vendidas"),
-                              F.count("*").alias("total_transacciones"))).scalar()
-    products = (units.groupBy("product_id").agg(F.count("*").alias("volumen"))
-                .orderBy(F.desc("volumen"), "product_id").limit(n))
+    visits = sizes.groupBy("customer_id", "date").agg(
+        F.count("*").alias("b"), F.sum("units").alias("u"))
+    per_product = units.groupBy("product_id").agg(F.count("*").alias("volumen"))
+
+    kpis = visits.agg(F.struct(F.coalesce(F.sum("u"), F.lit(0)).cast("long").alias("total_unidades_vendidas"),
+                               F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("total_transacciones"))
+                      ).scalar()
+    products = per_product.orderBy(F.desc("volumen"), "product_id").limit(n)
     top_products = _ranked_list(products, [F.desc("volumen"), F.col("product_id")],
                                 [F.col("product_id").cast("string").alias("product_id"), F.col("volumen")])
-    customers = (sizes.groupBy("customer_id").agg(F.count("*").alias("compras"))
+    customers = (visits.groupBy("customer_id").agg(F.sum("b").cast("long").alias("compras"))
                  .orderBy(F.desc("compras"), "customer_id").limit(n))
     top_customers = _ranked_list(customers, [F.desc("compras"), F.col("customer_id")],
                                  [F.col("customer_id").cast("string").alias("customer_id"), F.col("compras")])
-    per_category = category_units(units, names).withColumnRenamed("unidades", "volumen")
+    per_category = (per_product.join(names, "product_id", "left")
+                    .groupBy(F.coalesce("category_name", F.lit(UNCATEGORIZED)).alias("category_name"))
+                    .agg(F.sum("volumen").alias("volumen")))
     categories = _ranked_list(per_category, [F.desc("volumen"), F.col("category_name")],
                               [F.col("category_name").alias("categoria"), F.col("volumen")])
-    daily = sizes.groupBy("date").agg(F.count("*").alias("transacciones"))
+    daily = visits.groupBy("date").agg(F.sum("b").cast("long").alias("transacciones"))
     days = _ranked_list(daily, [F.col("date")],
                         [F.date_format("date", "yyyy-MM-dd").alias("fecha"), F.col("transacciones")])
     return spark.range(1).select(
