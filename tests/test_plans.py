@@ -17,8 +17,11 @@ def test_store_filter_reaches_parquet_scan(spark, sf001):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     p = plan(reports.daily_transactions(spark, sf001))
-    scan = [line for line in p.splitlines() if "ReadSchema" in line and "basket_lines" in p]
-    assert scan and all("source_file" not in line and "delivered_at" not in line for line in scan)
+    scans = [line for line in p.splitlines() if "basket_lines.parquet" in line and "ReadSchema" in line]
+    assert scans
+    for line in scans:
+        schema = line.split("ReadSchema:", 1)[1]
+        assert "source_file" not in schema and "delivered_at" not in schema
 
 
 def test_top_k_without_full_sort(spark, sf001):
