@@ -205,25 +205,31 @@ def learn(training: DataFrame, counts: DataFrame, known: Counts) -> Weights:
     return weights
 
 
-def log_probabilities(weights: Weights, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """log10 probability of each token after the ones before it. Outputs
-    are normalised once for each distinct context."""
-    code = before[:, 0]
-    for i in range(1, CONTEXT):
-        code = code * (SIZE + 1) + before[:, i]
-    _, at, own = np.unique(code, return_index=True, return_inverse=True)
-    out = np.empty(len(tokens))
-    order = np.argsort(own, kind="stable")
-    ends = np.searchsorted(own[order], np.arange(0, len(at) + BATCH, BATCH))
-    for k, begin in enumerate(range(0, len(at), BATCH)):
-        query = (weights.inputs[before[at[begin:begin + BATCH]]] * weights.position).sum(1)
-        scores = query @ weights.outputs.T + weights.bias
-        top = scores.max(1)
-        norm = np.log(np.exp(scores - top[:, None]).sum(1)) + top
-        mine = order[ends[k]:ends[k + 1]]
-        row = own[mine] - begin
-        out[mine] = scores[row, tokens[mine]] - norm[row]
-    return out / math.log(10)
+class Scorer:
+    """log10 probabilities of tokens after the ones before them. What all
+    outputs add up to is worked out once for each context and kept; a task
+    meets far fewer contexts than tokens."""
+
+    def __init__(self, weights: Weights) -> None:
+        self.weights = weights
+        self.norms = np.full((SIZE + 1) ** CONTEXT, np.nan, np.float32)
+
+    def __call__(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
+        inputs, position, outputs, bias = self.weights
+        code = before @ (SIZE + 1) ** np.arange(CONTEXT)
+        new = np.unique(code[np.isnan(self.norms[code])])
+        for at in range(0, len(new), 256):  # blocks that stay in a processor's cache
+            part = new[at:at + 256]
+            context = part[:, None] // (SIZE + 1) ** np.arange(CONTEXT) % (SIZE + 1)
+            scores = (inputs[context] * position).sum(1) @ outputs.T
+            scores += bias
+            top = scores.max(1)
+            scores -= top[:, None]
+            self.norms[part] = np.log(np.exp(scores, out=scores).sum(1)) + top
+        own = bias[tokens] - self.norms[code]
+        for i in range(CONTEXT):
+            own += np.einsum("ij,ij->i", (inputs * position[i])[before[:, i]], outputs[tokens])
+        return own / math.log(10)
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -242,6 +248,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, corpus = shared.value
+        log_probabilities = Scorer(weights)
         row_id = TaskContext.get().partitionId() << 40
         log_n = np.log10(corpus.n + 0.5)
         log_end = math.log10(corpus.texts + 0.5)
@@ -254,7 +261,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
             per_text = lambda x: np.bincount(text, x, n_texts)
             count = np.where(place >= 0, log_n[place] if len(log_n) else 0.0, 0.0)
             classed = ids >= FREQUENT_WORDS
-            model = np.bincount(np.repeat(np.arange(n_texts), n_words + 1), log_probabilities(weights, tokens, before), n_texts)
+            model = np.bincount(np.repeat(np.arange(n_texts), n_words + 1), log_probabilities(tokens, before), n_texts)
             model += per_text(np.where(classed, count - corpus.class_norm[np.where(classed, ids - FREQUENT_WORDS, 0)], 0))
             base = per_text(count) + log_end - (n_words + 1) * norm
             rare = place < 0
