@@ -114,8 +114,8 @@ def _text_spans(texts: DataFrame, firsts: DataFrame, suffixes: DataFrame, id_typ
     place = F.struct("text_id", "at")
     kept = suffixes.where("anchor is not null")
     repeated = kept.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
-    wanted = (kept.join(repeated.select("anchor"), "anchor", "left_semi").distinct()
-              .groupBy("text_id").agg(F.collect_list("at").alias("at"))
+    wanted = (kept.join(repeated.select("anchor"), "anchor", "left_semi")
+              .groupBy("text_id").agg(F.collect_set("at").alias("at"))
               .join(firsts.select("text_id", F.col("first_id").alias("owner")), "text_id"))
     # One document of each text is enough; null ids count as ids here.
     around = materialize(
