@@ -29,7 +29,7 @@ _BREAK = r"[\n.!?,;:|]+"
 def digests(text: Column) -> Column:
     """Distinct digests of a text's paragraphs. 12 of 44 bits check the others."""
     key = lambda p: F.shiftrightunsigned(F.xxhash64(p), 32)
-    pieces = F.filter(F.transform(F.split(text, _BREAK), F.trim), lambda p: p != "")
+    pieces = F.filter(F.transform(F.split(text, _BREAK), lambda p: F.trim(p)), lambda p: p != "")
     return F.array_distinct(F.transform(F.transform(pieces, key), lambda k: k * 4096 + F.pmod(F.xxhash64(k), F.lit(4096))))
 
 

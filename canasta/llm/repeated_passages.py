@@ -113,8 +113,10 @@ def _text_spans(texts: DataFrame, firsts: DataFrame, suffixes: DataFrame, id_typ
     """Merged spans (text_id, start, end, first_id) that an earlier text holds too."""
     place = F.struct("text_id", "at")
     kept = suffixes.where("anchor is not null")
-    repeated = kept.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
-    wanted = (kept.join(repeated.select("anchor"), "anchor", "left_semi")
+    # Written first, so that both sides of the join come from plain scans and hot anchors can be split.
+    repeated = materialize(kept.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                           .where("low <> high").select("anchor"), "repeated-anchors")
+    wanted = (kept.join(repeated, "anchor", "left_semi")
               .groupBy("text_id").agg(F.collect_set("at").alias("at"))
               .join(firsts.select("text_id", F.col("first_id").alias("owner")), "text_id"))
     # One document of each text is enough; null ids count as ids here.
