@@ -203,34 +203,34 @@ def time_series(spark: SparkSession, root: str, grain: str = "dia",
     return ts.time_series(_t(spark, root).sizes(stores), grain, metric)
 
 
-def time_series_daily_transactions(spark: SparkSession, root: str) -> DataFrame:
+def time_series_daily_transactions(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
     """Baskets per day."""
-    return time_series(spark, root, "dia", "transacciones")
+    return time_series(spark, root, "dia", "transacciones", stores)
 
 
-def time_series_daily_units(spark: SparkSession, root: str) -> DataFrame:
+def time_series_daily_units(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
     """Units per day."""
-    return time_series(spark, root, "dia", "unidades")
+    return time_series(spark, root, "dia", "unidades", stores)
 
 
-def time_series_weekly_transactions(spark: SparkSession, root: str) -> DataFrame:
+def time_series_weekly_transactions(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
     """Baskets per ISO week (labelled by its Monday)."""
-    return time_series(spark, root, "semana", "transacciones")
+    return time_series(spark, root, "semana", "transacciones", stores)
 
 
-def time_series_weekly_units(spark: SparkSession, root: str) -> DataFrame:
+def time_series_weekly_units(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
     """Units per ISO week (labelled by its Monday)."""
-    return time_series(spark, root, "semana", "unidades")
+    return time_series(spark, root, "semana", "unidades", stores)
 
 
-def time_series_monthly_transactions(spark: SparkSession, root: str) -> DataFrame:
+def time_series_monthly_transactions(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
     """Baskets per calendar month."""
-    return time_series(spark, root, "mes", "transacciones")
+    return time_series(spark, root, "mes", "transacciones", stores)
 
 
-def time_series_monthly_units(spark: SparkSession, root: str) -> DataFrame:
+def time_series_monthly_units(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
     """Units per calendar month."""
-    return time_series(spark, root, "mes", "unidades")
+    return time_series(spark, root, "mes", "unidades", stores)
 
 
 def time_series_by_store(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
@@ -257,10 +257,11 @@ def weekday_week_pivot(spark: SparkSession, root: str, stores: Stores = None,
 
 # Distributions and customers
 
-def box_units_by_category(spark: SparkSession, root: str, limit: int = 12) -> DataFrame:
+def box_units_by_category(spark: SparkSession, root: str, limit: int = 12,
+                          stores: Stores = None) -> DataFrame:
     """Box-plot statistics of units per basket for the top named categories."""
     t = _t(spark, root)
-    return dist.box_units_by_category(t.units(), t.product_names(), limit)
+    return dist.box_units_by_category(t.units(stores), t.product_names(), limit)
 
 
 def box_transactions_by_store(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
@@ -274,24 +275,25 @@ def customer_features(spark: SparkSession, root: str, stores: Stores = None) ->
     return cust.customer_features(t.sizes(stores), t.units(stores), t.product_names())
 
 
-def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
+def feature_correlation(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
     """Pearson correlation matrix of the customer features."""
-    return cust.feature_correlation(customer_features(spark, root))
+    return cust.feature_correlation(customer_features(spark, root, stores))
 
 
-def ols_trend(spark: SparkSession, root: str) -> DataFrame:
+def ols_trend(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
     """Least-squares trend line for every ordered pair of customer features."""
-    return cust.ols_trend(customer_features(spark, root))
+    return cust.ols_trend(customer_features(spark, root, stores))
 
 
-def correlation_extremes(spark: SparkSession, root: str) -> DataFrame:
+def correlation_extremes(spark: SparkSession, root: str, stores: Stores = None) -> DataFrame:
     """The three most positive and three most negative feature correlations."""
-    return cust.correlation_extremes(feature_correlation(spark, root))
+    return cust.correlation_extremes(feature_correlation(spark, root, stores))
 
 
-def sample_customers(spark: SparkSession, root: str, n: int = 5000, seed: int = 42) -> DataFrame:
+def sample_customers(spark: SparkSession, root: str, n: int = 5000, seed: int = 42,
+                     stores: Stores = None) -> DataFrame:
     """A deterministic sample of customer features, with the population size."""
-    return cust.sample_customers(customer_features(spark, root), n, seed)
+    return cust.sample_customers(customer_features(spark, root, stores), n, seed)
 
 
 # Data quality

@@ -72,22 +72,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan with fewer partitions than the session has cores.
-
-    A small input in one Parquet row group is read by one task, which then
-    does all the downstream row work (exploding products, parsing blobs).
-    Large inputs already have many splits and are returned unchanged, so
-    this never adds a shuffle where the scan is already parallel. Hashing
-    on unique ``keys`` (such as a row's file and position) spreads rows
-    evenly and deterministically, without the sort a round-robin
-    repartition needs to stay deterministic on retry."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and return the
     written table: cuts the lineage in a single job (a reliable

@@ -17,11 +17,3 @@ def test_materialize_writes_under_the_checkpoint_root(spark):
     files = written.inputFiles()
     root = session.local_path(session.checkpoint_root(spark))
     assert files and all(root in session.local_path(f) for f in files)
-
-
-def test_spread_only_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, numPartitions=1)
-    assert session.spread_small_input(one, "id").rdd.getNumPartitions() == cores
-    many = spark.range(0, 100, numPartitions=cores * 2)
-    assert session.spread_small_input(many, "id").rdd.getNumPartitions() == cores * 2
