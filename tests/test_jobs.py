@@ -102,3 +102,27 @@ def test_reports_from_loaded_tables_match_raw(spark, dirty, tmp_path):
     assert raw.result == loaded.result
     plan = loaded.sizes([103])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(store_id" in plan and "103" in plan
+
+
+def test_new_archives_reach_the_result_document(spark, tmp_path):
+    """Made-up archives: one with a store file and a rejected line, one that does not open."""
+    import datetime as dt
+    import io
+    import zipfile
+
+    root = write_tables(spark, str(tmp_path / "tables"), NINE_BASKETS)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("new/102_Tran.csv", "2013-06-30|102|77|5 5\r\nbad|102|77|5\r\n")
+    good = buffer.getvalue()
+    rows = [(n, dt.datetime(2013, 7, 1), len(c), bytearray(c)) for n, c in (("a.zip", good), ("b.zip", good[:30]))]
+    spark.createDataFrame(rows, "path string, modified_at timestamp, length bigint, content binary").write.parquet(
+        f"{root}/landing_archives.parquet")
+    before = jobs.write_snapshot(spark, root).first()
+    for run in ("first", "again"):
+        after = jobs.incorporate_new_data(spark, root, str(tmp_path / run)).first()
+        assert after.kpis.total_transacciones == before.kpis.total_transacciones + 1
+        assert after.kpis.total_unidades_vendidas == before.kpis.total_unidades_vendidas + 2
+        assert after.linea_tiempo_dias[-1] == ("2013-06-30", 1)
+        assert spark.read.parquet(str(tmp_path / run / "unreadable")).first().path == "b.zip"
+        assert spark.read.parquet(str(tmp_path / run / "rejects")).count() == 1
