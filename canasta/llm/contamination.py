@@ -20,7 +20,7 @@ from canasta.session import materialize
 
 WINDOW = 10
 ANCHORS = 2  # rarest terms of a window that must meet
-BROADCAST_TERMS = 200_000  # a larger list of terms is joined by term
+BROADCAST_ROWS = 200_000  # of terms, places or documents that are sent to every task; longer lists are joined by key
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -40,7 +40,7 @@ def small(table: DataFrame, rows: int) -> DataFrame:
 def postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Inverted index of columns doc and words for the listed terms: doc, term, position."""
     return documents.select("doc", F.posexplode("words").alias("position", "term")).join(
-        small(terms, BROADCAST_TERMS), "term")
+        small(terms, BROADCAST_ROWS), "term")
 
 
 def rarest_terms(items: DataFrame, counts: DataFrame, window: int, n: int) -> DataFrame:
@@ -86,13 +86,15 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     docs, tests, counts = _tables(documents, items)
     anchors = materialize(rarest_terms(tests, counts, window, ANCHORS), "anchors")
     index = postings(docs, anchors.select("term").distinct())
-    begins = index.join(small(anchors, BROADCAST_TERMS), "term").groupBy(
+    begins = index.join(small(anchors, BROADCAST_ROWS), "term").groupBy(
         "doc", "item", (F.col("position") - F.col("offset")).alias("begin")).agg(
         F.count_distinct("offset").alias("met"), F.max("needed").alias("needed"), F.max("n_words").alias("n_words"))
     begins = materialize(begins.where("met >= needed").select("doc", "item", "begin", "n_words"), "candidates")
     wanted = begins.groupBy("doc").agg(F.collect_list(F.struct("item", "begin", "n_words")).alias("wanted"))
+    wanted = F.broadcast(wanted) if begins.count() <= BROADCAST_ROWS else wanted
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("doc"), "text").join(wanted, "doc")
     # An item may begin before the document does; nulls stand for words that are not there.
-    pieces = docs.join(wanted, "doc").select("doc", F.explode(F.transform("wanted", lambda w: F.struct(
+    pieces = texts.withColumn("words", words("text")).select("doc", F.explode(F.transform("wanted", lambda w: F.struct(
         w["item"].alias("item"), w["begin"].alias("begin"),
         F.concat(F.array_repeat(F.lit(None).cast("string"), F.greatest(-w["begin"], F.lit(0))),
                  F.slice("words", F.greatest(w["begin"], F.lit(0)) + 1,
@@ -108,7 +110,7 @@ def proximity_matches(documents: DataFrame, items: DataFrame, within: int = 20,
     ``within`` words of the rarest one, in any order: doc, item_id."""
     docs, tests, counts = _tables(documents, items)
     key = materialize(rarest_terms(tests, counts, 1 << 20, terms), "anchors")
-    found = postings(docs, key.select("term").distinct()).join(small(key, BROADCAST_TERMS), "term").join(counts, "term")
+    found = postings(docs, key.select("term").distinct()).join(small(key, BROADCAST_ROWS), "term").join(counts, "term")
     rarest = found.groupBy("item").agg(F.min(F.struct("n", "offset"))["offset"].alias("offset"))
     centre = found.join(rarest, ["item", "offset"]).select("doc", "item", F.col("position").alias("centre"))
     near = found.join(centre, ["doc", "item"]).where(F.abs(F.col("position") - F.col("centre")) <= within)
@@ -138,5 +140,5 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
 
 def without_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that share no window of words with a benchmark item."""
-    found = phrase_matches(documents, items).select(F.col("doc").alias("__matched")).distinct()
-    return documents.join(found, F.xxhash64(documents["doc_id"], documents["text"]) == F.col("__matched"), "left_anti")
+    found = materialize(phrase_matches(documents, items).select(F.col("doc").alias("__matched")).distinct(), "matched")
+    return documents.join(small(found, BROADCAST_ROWS), F.xxhash64(documents["doc_id"], documents["text"]) == F.col("__matched"), "left_anti")
