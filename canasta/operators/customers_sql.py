@@ -61,3 +61,12 @@ SAMPLE_CUSTOMERS_SQL = BASKETS_CTE + _FEATURES + r"""
 SELECT *, (SELECT count(*) FROM features) AS total_clientes
 FROM features ORDER BY md5('42:' || customer_id) LIMIT 5000
 """
+
+CUSTOMER_RETENTION_SQL = BASKETS_CTE + r"""
+, active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', date) AS DATE) AS mes FROM baskets),
+cohorts AS (SELECT customer_id, min(mes) AS cohorte FROM active GROUP BY customer_id),
+cohort_sizes AS (SELECT cohorte, count(*) AS n FROM cohorts GROUP BY cohorte)
+SELECT cohorte, mes, count(*) AS clientes, count(*)::DOUBLE / any_value(n) AS retencion
+FROM active JOIN cohorts USING (customer_id) JOIN cohort_sizes USING (cohorte)
+GROUP BY cohorte, mes
+"""

@@ -6,7 +6,7 @@ the loaders drop or keep.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canasta.functions.calendar import utc_date
@@ -101,3 +101,24 @@ def delivery_profile(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
                  F.min(F.when(accepted, d)).alias("first_date"),
                  F.max(F.when(accepted, d)).alias("last_date"),
                  F.count_if(late).alias("late_lines")))
+
+
+def late_line_impact(lines: DataFrame) -> DataFrame:
+    """Per delivered file: its baskets, those of store dates for which an
+    earlier delivery already had baskets, and the number of such dates.
+
+    Lines are first counted per file, store and date. A file without baskets
+    keeps one row with a null date, which stays apart from all others."""
+    d = parse_iso_date(F.col("date"))
+    accepted = d.isNotNull() & F.col("store_id").isNotNull() & F.col("customer_id").isNotNull()
+    days = (lines.groupBy("source_file", F.when(accepted, F.col("store_id")).alias("store"),
+                          F.when(accepted, d).alias("day"))
+            .agg(F.count_if(accepted).alias("n"), F.min("delivered_at").alias("seen")))
+    dated = days.withColumn("delivered_at", F.min("seen").over(Window.partitionBy("source_file")))
+    apart = F.when(F.col("day").isNull(), F.col("source_file"))
+    first = F.min("delivered_at").over(Window.partitionBy("store", "day", apart))
+    late = F.col("day").isNotNull() & (F.col("first") < F.col("delivered_at"))
+    return (dated.withColumn("first", first).groupBy("source_file")
+            .agg(F.min("delivered_at").alias("delivered_at"), F.sum("n").alias("baskets"),
+                 F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_baskets"),
+                 F.count_if(late).alias("changed_dates")))

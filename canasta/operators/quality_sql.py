@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the data-quality reports, over the raw tables."""
 
+from canasta.sources.store_files_sql import BASKETS_CTE
+
 DATA_QUALITY_REPORT_SQL = r"""
 WITH raw AS (
   SELECT *, TRY_CAST(NULLIF(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), '') AS DATE) AS d,
@@ -59,3 +61,17 @@ SELECT source_file, delivered_at, date, store_id, customer_id, products,
             ELSE 'null_customer' END AS reject_reason
 FROM raw WHERE d IS NULL OR store_id IS NULL OR customer_id IS NULL
 """
+
+LATE_LINE_IMPACT_SQL = BASKETS_CTE + r"""
+, deliveries AS (SELECT source_file, min(delivered_at) AS delivered_at FROM basket_lines GROUP BY source_file),
+own AS (SELECT source_file, store_id, d, count(*) AS n FROM lines
+        WHERE d IS NOT NULL AND store_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL),
+flagged AS (
+  SELECT o.*, EXISTS (SELECT 1 FROM own p JOIN deliveries q USING (source_file)
+                      WHERE p.store_id = o.store_id AND p.d = o.d AND q.delivered_at < e.delivered_at) AS late
+  FROM own o JOIN deliveries e USING (source_file))
+SELECT source_file, delivered_at, CAST(coalesce(sum(n), 0) AS BIGINT) AS baskets,
+       CAST(coalesce(sum(n) FILTER (late), 0) AS BIGINT) AS late_baskets,
+       count(*) FILTER (late) AS changed_dates
+FROM deliveries LEFT JOIN flagged USING (source_file) GROUP BY ALL
+"""

@@ -12,37 +12,32 @@ from pyspark.sql import functions as F
 
 from canasta.functions import calendar
 from canasta.functions.cleaning import ratio
+from canasta.session import materialize
 from canasta.sources.catalog import product_labels
+from canasta.sources.store_files import units_from_baskets
 
 
-def _units_or_empty(baskets: DataFrame) -> DataFrame:
-    """One row per unit, plus one row with a null product per empty basket;
-    ``first`` marks one row per basket."""
-    cols = [c for c in baskets.columns if c != "product_ids"]
-    exploded = baskets.select(*cols, F.posexplode_outer("product_ids").alias("pos", "product_id"))
-    return exploded.withColumn("first", F.coalesce(F.col("pos"), F.lit(0)) == 0)
+def _basket_figures() -> list[Column]:
+    """Figures that need only basket sizes, so no unit is exploded for them."""
+    size = F.size("product_ids")
+    return [F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("total_unidades"),
+            F.count("*").alias("total_transacciones"),
+            F.count_distinct(F.when(size > 0, F.col("customer_id"))).alias("clientes_unicos"),
+            F.count_distinct(F.when(size > 0, F.col("store_id"))).alias("tiendas")]
 
 
-def _kpi_columns() -> list[Column]:
-    has_unit = F.col("product_id").isNotNull()
-    baskets = F.count_if(F.col("first"))
-    units = F.count("product_id")
-    return [
-        units.alias("total_unidades"),
-        baskets.alias("total_transacciones"),
-        F.count_distinct(F.when(has_unit, F.col("customer_id"))).alias("clientes_unicos"),
-        F.count_distinct("product_id").alias("productos_distintos"),
-        F.count_distinct(F.when(has_unit, F.col("store_id"))).alias("tiendas"),
-        F.coalesce(F.bround(ratio(units, baskets), 1), F.lit(0.0))
-        .alias("promedio_productos_por_transaccion"),
-    ]
+def _kpi_columns(products: Column) -> list[Column | str]:
+    per_basket = F.bround(ratio(F.col("total_unidades"), F.col("total_transacciones")), 1)
+    return ["total_unidades", "total_transacciones", "clientes_unicos", products.alias("productos_distintos"),
+            "tiendas", F.coalesce(per_basket, F.lit(0.0)).alias("promedio_productos_por_transaccion")]
 
 
 def kpis(baskets: DataFrame) -> DataFrame:
     """Exactly one row: units, baskets (empty ones included), distinct
     customers, products and stores among units, and units per basket to
     one decimal (half-to-even). No baskets gives zeros."""
-    return _units_or_empty(baskets).agg(*_kpi_columns())
+    products = units_from_baskets(baskets.select("product_ids")).agg(F.count_distinct("product_id")).scalar()
+    return baskets.agg(*_basket_figures()).select(*_kpi_columns(products))
 
 
 def joined_unit_rows(units: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,10 +62,13 @@ def kpis_after_join(baskets: DataFrame, units: DataFrame, links: DataFrame) -> D
 
 def kpis_by_store(baskets: DataFrame) -> DataFrame:
     """The headline KPIs for each store with baskets."""
-    return _units_or_empty(baskets).groupBy("store_id").agg(*_kpi_columns())
+    products = (units_from_baskets(baskets.select("store_id", "product_ids")).groupBy("store_id")
+                .agg(F.count_distinct("product_id").alias("products")))
+    return (baskets.groupBy("store_id").agg(*_basket_figures()).join(products, "store_id", "left")
+            .select("store_id", *_kpi_columns(F.coalesce("products", F.lit(0)).cast("long"))))
 
 
-def kpis_by_store_month(sizes: DataFrame, baskets: DataFrame) -> DataFrame:
+def kpis_by_store_month(sizes: DataFrame) -> DataFrame:
     """Baskets, units, distinct customers among units and units per basket
     for each store and calendar month."""
     counted = (sizes.groupBy("store_id", F.trunc("date", "month").alias("mes"))
@@ -107,10 +105,11 @@ def top_products(units: DataFrame, names: DataFrame, n: int = 10,
 
 def top_customers(sizes: DataFrame, units: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` customers by baskets, ties by smaller id, with units and
-    distinct products. Distinct products are counted for the winners only."""
+    distinct products. Distinct products are counted for the winners only,
+    which are written first, since two steps read them."""
     per_customer = sizes.groupBy("customer_id").agg(
         F.count("*").alias("transacciones"), F.sum("units").alias("unidades"))
-    top = per_customer.orderBy(F.desc("transacciones"), "customer_id").limit(n)
+    top = materialize(per_customer.orderBy(F.desc("transacciones"), "customer_id").limit(n), "top-customers")
     distinct_products = (units.join(top.select("customer_id"), "customer_id", "left_semi")
                          .groupBy("customer_id")
                          .agg(F.count_distinct("product_id").alias("productos_distintos")))
@@ -142,11 +141,18 @@ def daily_transactions(sizes: DataFrame) -> DataFrame:
     return sizes.groupBy(F.col("date").alias("fecha")).agg(F.count("*").alias("transacciones"))
 
 
-def basket_quantities(units: DataFrame) -> DataFrame:
+def product_quantities(baskets: DataFrame, *keys: str) -> DataFrame:
+    """(keys, product_id, quantity): one row per basket and product in it. A
+    basket is one row, so its units are counted there, without a shuffle."""
+    once = baskets.select(*keys, "product_ids", F.explode(F.array_distinct("product_ids")).alias("product_id"))
+    quantity = F.size(F.filter("product_ids", lambda p: p == F.col("product_id")))
+    return once.select(*keys, "product_id", quantity.cast("long").alias("quantity"))
+
+
+def basket_quantities(baskets: DataFrame) -> DataFrame:
     """How many baskets hold each product with each quantity (its units in
     the basket)."""
-    per_basket = units.groupBy("transaction_id", "product_id").agg(F.count("*").alias("quantity"))
-    return per_basket.groupBy("product_id", "quantity").agg(F.count("*").alias("baskets"))
+    return product_quantities(baskets).groupBy("product_id", "quantity").agg(F.count("*").alias("baskets"))
 
 
 def basket_size_distribution(sizes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ store lists become filters that reach the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from canasta.operators import approximate as approx
 from canasta.operators import categories as cat
 from canasta.operators import customers as cust
 from canasta.operators import distribution as dist
-from canasta.operators import mining, models
+from canasta.operators import evaluation, mining, models
 from canasta.operators import quality as qual
+from canasta.operators import snapshot
 from canasta.operators import summary as summ
 from canasta.operators import timeseries as ts
 from canasta.sources import archives, blobs, store_files
@@ -48,8 +50,7 @@ def kpis_by_store(spark: SparkSession, root: str) -> DataFrame:
 
 def kpis_by_store_month(spark: SparkSession, root: str) -> DataFrame:
     """Baskets, units, customers and units per basket per store and calendar month."""
-    t = _t(spark, root)
-    return summ.kpis_by_store_month(t.sizes(), t.baskets())
+    return summ.kpis_by_store_month(_t(spark, root).sizes())
 
 
 def top_products(spark: SparkSession, root: str, stores: Stores = None, n: int = 10,
@@ -83,7 +84,7 @@ def daily_transactions(spark: SparkSession, root: str, stores: Stores = None) ->
 
 def basket_quantities(spark: SparkSession, root: str) -> DataFrame:
     """How many baskets hold each product in each quantity."""
-    return summ.basket_quantities(_t(spark, root).units())
+    return summ.basket_quantities(_t(spark, root).baskets())
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -296,6 +297,11 @@ def sample_customers(spark: SparkSession, root: str, n: int = 5000, seed: int =
     return cust.sample_customers(customer_features(spark, root, stores), n, seed)
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention of customers by the month of their first purchase."""
+    return cust.customer_retention(_t(spark, root).sizes())
+
+
 # Data quality
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -314,6 +320,11 @@ def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     return qual.delivery_profile(_t(spark, root).lines())
 
 
+def late_line_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: baskets that it adds to dates already reported."""
+    return qual.late_line_impact(_t(spark, root).lines())
+
+
 # Approximate reports
 
 def approx_distinct_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -359,12 +370,13 @@ def recommend_from_rules(spark: SparkSession, root: str, min_support: float = 0.
     return mining.recommend_from_rules(t.units(), rules, n)
 
 
-# Storage-container blobs
+def category_affinity_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Lift of each pair of categories within each store."""
+    t = _t(spark, root)
+    return mining.category_affinity_by_store(t.units(), t.product_names())
 
-def import_cloud_blobs(spark: SparkSession, root: str) -> DataFrame:
-    """The kind (document, unit rows, junk) of every blob in the container."""
-    return blobs.import_cloud_blobs(_t(spark, root).blobs())
 
+# Storage-container blobs
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Every stored result document, decoded."""
@@ -381,18 +393,18 @@ def snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
     return blobs.snapshot_tables(blobs.latest_snapshot(_t(spark, root).blobs()))
 
 
+def reconcile_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of the latest result document beside its value over the
+    baskets now loaded."""
+    t = _t(spark, root)
+    return snapshot.reconcile_results(snapshot_tables(spark, root), t.sizes(), t.units(), t.product_names())
+
+
 def read_items_json(spark: SparkSession, root: str) -> DataFrame:
     """Exploded unit rows from the blobs, typed."""
     return blobs.read_items_json(_t(spark, root).blobs())
 
 
-def upsert_cloud_units(spark: SparkSession, root: str) -> DataFrame:
-    """The blobs' unit rows merged so each transaction keeps its newest version."""
-    merged = blobs.upsert_cloud_units(_t(spark, root).blobs())
-    return merged.select("transaction_id", "date", "store_id", "customer_id", "product_id",
-                         "source_path")
-
-
 # ZIP deliveries
 
 def unpack_zip_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -417,6 +429,17 @@ def recommend_collaborative(spark: SparkSession, root: str, n: int = 10) -> Data
     return models.recommend_collaborative(_t(spark, root).units(), n)
 
 
+def basket_size_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Basket-size quartiles and average behaviour of each customer segment."""
+    return models.basket_size_by_segment(_t(spark, root).sizes(), customer_features(spark, root))
+
+
+def evaluate_recommenders(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2013, 6, 1)) -> DataFrame:
+    """Popularity, rules and collaborative filtering from baskets before
+    ``cutoff``, judged on purchases from then on."""
+    return evaluation.evaluate_recommenders(_t(spark, root).baskets(), cutoff)
+
+
 # Added reports
 
 def kpis_after_join(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ result document round trip."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from canasta.plans import jobs, reports
 from canasta.sources import blobs, sinks, store_files
@@ -126,3 +127,21 @@ def test_new_archives_reach_the_result_document(spark, tmp_path):
         assert after.linea_tiempo_dias[-1] == ("2013-06-30", 1)
         assert spark.read.parquet(str(tmp_path / run / "unreadable")).first().path == "b.zip"
         assert spark.read.parquet(str(tmp_path / run / "rejects")).count() == 1
+
+
+def test_blobs_are_routed_by_kind(spark, sf001, tmp_path):
+    kinds = {r.kind: r.n for r in jobs.import_cloud_blobs(spark, sf001, str(tmp_path / "b")).groupBy("kind").agg(
+        F.count("*").alias("n")).collect()}
+    assert spark.read.parquet(str(tmp_path / "b/documents")).count() == kinds["snapshot"]
+    assert spark.read.parquet(str(tmp_path / "b/blobs/kind=other")).count() == kinds["other"]
+    rows = spark.read.parquet(str(tmp_path / "b/unit_rows"))
+    untyped = spark.read.parquet(str(tmp_path / "b/untyped_rows"))
+    typed = rows.dropna(subset=["transaction_id", "date", "store_id", "customer_id", "product_id"])
+    assert rows.count() == typed.count() + untyped.count()
+
+
+def test_merging_the_same_blobs_again_changes_nothing(spark, sf001, tmp_path):
+    once = jobs.upsert_cloud_units(spark, sf001, str(tmp_path / "one"))
+    twice = jobs.upsert_cloud_units(spark, sf001, str(tmp_path / "two"), current=str(tmp_path / "one"))
+    assert once.count() > 0
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))

@@ -1,10 +1,12 @@
 """Segmentation and collaborative filtering checks."""
 
+import collections
+import datetime as dt
+
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from canasta.operators import models
+from canasta.operators import mining, models
 from canasta.operators.customers import FEATURES
 from canasta.plans import reports
 
@@ -91,3 +93,52 @@ def test_dense_ids_for_large_identifiers(spark):
     assert got and all(r.customer_id >= big and r.product_id >= big for r in got)
     bought = set(rows)
     assert all((r.customer_id, r.product_id) not in bought for r in got)
+
+
+def test_segment_profile_follows_the_segments(spark, sf001):
+    profile = reports.basket_size_by_segment(spark, sf001).toPandas().sort_values("segment")
+    seg = reports.segment_customers(spark, sf001).toPandas()
+    features = reports.customer_features(spark, sf001).toPandas().merge(seg, on="customer_id")
+    sizes = reports._t(spark, sf001).sizes().toPandas().merge(seg, on="customer_id")
+    assert list(profile["segment"]) == [0, 1, 2, 3]
+    assert list(profile["clientes"]) == list(features.groupby("segment").size())
+    assert list(profile["transacciones"]) == list(sizes.groupby("segment").size())
+    for q, name in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]:
+        assert np.allclose(profile[name], sizes.groupby("segment")["units"].quantile(q))
+    for name in FEATURES:
+        assert np.allclose(profile[name].astype(float), features.groupby("segment")[name].mean())
+
+
+def test_recommenders_against_plain_lists(spark, sf0001):
+    got = {r.metodo: r for r in reports.evaluate_recommenders(spark, sf0001).collect()}
+    baskets = reports._t(spark, sf0001).baskets().toPandas()
+    early = baskets[baskets["date"] < dt.date(2013, 6, 1)]
+    late = baskets[baskets["date"] >= dt.date(2013, 6, 1)]
+    units = collections.Counter(p for ids in early["product_ids"] for p in ids)
+    order = sorted(units, key=lambda p: (-units[p], p))
+    had, new = collections.defaultdict(set), collections.defaultdict(set)
+    for c, ids in zip(early["customer_id"], early["product_ids"]):
+        had[c].update(ids)
+    for c, ids in zip(late["customer_id"], late["product_ids"]):
+        new[c].update(set(ids) - had.get(c, set()))
+    judged = [c for c in new if new[c] and had.get(c)]
+    popular = sum(bool(new[c] & set([p for p in order if p not in had[c]][:10])) for c in judged)
+
+    before = reports._t(spark, sf0001).baskets().where("date < '2013-06-01'")
+    rules = [(set(map(int, r.antecedent.split())), r.consequent, r.confidence)
+             for r in mining.association_rules(before).collect()]
+    ruled = 0
+    for c in judged:
+        best = {}
+        for antecedent, product, confidence in rules:
+            if antecedent <= had[c] and product not in had[c]:
+                best[product] = max(best.get(product, 0.0), confidence)
+        ruled += bool(new[c] & set(sorted(best, key=lambda p: (-best[p], p))[:10]))
+    assert {r.clientes for r in got.values()} == {len(judged)}
+    assert (got["popularidad"].aciertos, got["reglas"].aciertos) == (popular, ruled)
+    assert 0 <= got["colaborativo"].aciertos <= len(judged)
+
+
+def test_recommenders_without_later_purchases(spark, sf0001):
+    rows = reports.evaluate_recommenders(spark, sf0001, cutoff=dt.date(2020, 1, 1)).collect()
+    assert sorted(tuple(r) for r in rows) == [(m, 0, 0, None) for m in ("colaborativo", "popularidad", "reglas")]
