@@ -33,7 +33,7 @@ KNOWN_WORDS = 60_000  # whose counts every task holds; the others are joined
 END, START = FREQUENT_WORDS + CLASSES, FREQUENT_WORDS + CLASSES + 1
 SIZE = FREQUENT_WORDS + CLASSES + 1  # outputs: all ids but START
 WIDTH, CONTEXT = 16, 2
-NOISE, BATCH, RATE = 64, 4096, 0.1
+NOISE, BATCH, RATE = 128, 512, 0.07
 ROUNDS = 2  # each trains on its share of the texts and averages the tasks' models
 _MERGE = 32  # models that one task averages
 
@@ -123,37 +123,42 @@ def start_weights(counts: DataFrame, known: Counts) -> tuple[Weights, np.ndarray
                    np.log(share).astype(np.float32)), share
 
 
-def _summed(ids: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(ids, rows[:, d], size) for d in range(rows.shape[1])], 1)
+def _summed(ids: list[np.ndarray], rows: list[np.ndarray], size: int) -> np.ndarray:
+    """Sums of the rows that have each id."""
+    places = np.concatenate(ids)[:, None] * WIDTH + np.arange(WIDTH)
+    return np.bincount(places.ravel(), np.concatenate(rows).ravel(), size * WIDTH).reshape(size, WIDTH)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def train(weights: Weights, share: np.ndarray, tokens: np.ndarray, before: np.ndarray, state: list, rng) -> Weights:
     """One pass of noise-contrastive steps over the tokens. Each batch is
     told apart from noise words drawn by frequency; ``state`` keeps the
-    squared gradients that scale the steps."""
+    squared gradients that scale the steps. Changes ``weights``."""
     inputs, position, outputs, bias = weights
     noise_score = np.log(NOISE * share).astype(np.float32)
     cumulated = np.cumsum(share)
-    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
     for at in range(0, len(tokens), BATCH):
-        word, context = tokens[at:at + BATCH], before[at:at + BATCH]
+        word, context = tokens[at:at + BATCH], before[at:at + BATCH].T
         noise = np.minimum(np.searchsorted(cumulated, rng.random(NOISE)), SIZE - 1)
-        vectors = inputs[context]
-        query = (vectors * position).sum(1)
-        true = 1 - sigmoid((query * outputs[word]).sum(1) + bias[word] - noise_score[word])
-        false = -sigmoid(query @ outputs[noise].T + bias[noise] - noise_score[noise])
-        to_query = true[:, None] * outputs[word] + false @ outputs[noise]
-        all_words = np.concatenate([word, noise])
+        vectors = [inputs[ids] for ids in context]
+        query = sum(v * p for v, p in zip(vectors, position))
+        own, other, offset = outputs[word], outputs[noise], bias - noise_score
+        true = 1 - _sigmoid((query * own).sum(1) + offset[word])
+        false = -_sigmoid(query @ other.T + offset[noise])
+        to_query = true[:, None] * own + false @ other
         steps = (
-            sum(_summed(context[:, i], to_query * position[i], SIZE + 1) for i in range(CONTEXT)),
-            (to_query[:, None] * vectors).sum(0),
-            _summed(all_words, np.concatenate([true[:, None] * query, false.T @ query]), SIZE),
-            np.bincount(all_words, np.concatenate([true, false.sum(0)]), SIZE))
-        for weight, step, squares in zip((inputs, position, outputs, bias), steps, state):
-            step = step / len(word)
+            _summed(context, [to_query * p for p in position], SIZE + 1),
+            np.stack([(to_query * v).sum(0) for v in vectors]),
+            _summed([word, noise], [true[:, None] * query, false.T @ query], SIZE),
+            np.bincount(np.concatenate([word, noise]), np.concatenate([true, false.sum(0)]), SIZE))
+        for weight, step, squares in zip(weights, steps, state):
+            step = (step / len(word)).astype(np.float32)
             squares += step * step
-            weight += (RATE * step / np.sqrt(squares + 1e-10)).astype(np.float32)
-    return Weights(inputs, position, outputs, bias)
+            weight += RATE * step / np.sqrt(squares)
+    return weights
 
 
 def _pack(weights: Weights) -> bytes:
@@ -188,7 +193,7 @@ def learn(training: DataFrame, counts: DataFrame, known: Counts) -> Weights:
         def train_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, frequencies, corpus = shared.value
             own = Weights(*(w.copy() for w in own))
-            state, rng, n = [np.full(w.shape, 1e-6) for w in own], np.random.default_rng(9), 0
+            state, rng, n = [np.full(w.shape, 1e-6, np.float32) for w in own], np.random.default_rng(9), 0
             for _, data, offsets in row_chunks(batches, "text"):
                 _, _, tokens, before = token_ids(split_words(data, offsets), corpus)
                 own, n = train(own, frequencies, tokens, before, state, rng), n + len(tokens)
