@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,7 @@ from canasta.session import materialize
 
 CAPACITY = 1024
 END_ID = 2
+LONG_SPACE = 10_000  # characters
 # How the tokenizer's vocabulary cuts a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -83,12 +86,28 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[Pl
     return plan
 
 
-def _tokenizer(folder: str):
+def text_encoder(folder: str) -> Callable[[str], list[int]]:
+    """Function from a text to its token ids. Texts with very long white
+    space overrun the fast encoder's stack and go to a slower one."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def slow() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        tokenizer.encode_special_tokens = True  # their names in a text are text
+        return tokenizer
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return slow().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def token_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
@@ -97,7 +116,7 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int = CAPAC
     Returns doc_id, piece, start, length and ids, the tokens as bytes of
     little-endian unsigned 32-bit numbers."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(tokenizer_dir).encode_ordinary
+        encode = text_encoder(tokenizer_dir)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
