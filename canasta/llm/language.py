@@ -91,16 +91,19 @@ def cluster(vectors: np.ndarray, k: int, steps: int = 12) -> tuple[np.ndarray, n
 def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit centroids on columns text and lang.
 
-    Takes about ``sample_rows`` texts of each language, chosen by a hash of
-    the text and used in full; this bounds what reaches the driver. Rows
-    without text or language are left out; no rows give an empty model.
+    Takes about ``sample_rows`` different texts of each language, chosen by
+    a hash of the text and used in full; however often a text is repeated,
+    it counts once, which bounds what reaches the driver. Rows without text
+    or language are left out; no rows give an empty model.
     """
-    usable = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = labelled.where("text is not null and lang is not null").select(
+        "text", "lang", F.xxhash64("text", F.lit(1)).alias("text_id"))
+    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("text_id").alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.zeros(0))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / n))])
-    sample = usable.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
+    sample = usable.where(F.pmod("text_id", F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
+    sample = sample.dropDuplicates(["lang", "text_id"]).select("text", "lang")
     got = sample.mapInArrow(_sample_vectors, "lang string, counts binary").toArrow()
     counts = np.frombuffer(b"".join(got["counts"].to_pylist()), np.uint16).reshape(-1, DIMENSIONS)
     langs = np.array(got["lang"].to_pylist(), dtype=object)
