@@ -124,12 +124,15 @@ def _text_spans(texts: DataFrame, firsts: DataFrame, suffixes: DataFrame, id_typ
         texts.join(wanted, "text_id").where(F.col("doc_id").eqNullSafe(F.col("owner")))
         .select("doc_id", "text_id", "text", "at")
         .mapInArrow(_contexts, f"anchor long, doc_id {id_type}, text_id long, at int, left binary, right binary"),
-        "suffixes").distinct()
+        "suffixes")
     spans = None
     # A match that reaches MIN_WORDS has half of the missing words on one side.
     for side, words in (("left", HALF), ("right", REACH - HALF)):
         sorted_into = around.withColumn("run", F.xxhash64("anchor", F.substring(side, 1, 4 * words)))
-        first = sorted_into.groupBy("run").agg(F.min(F.struct("doc_id", "text_id", "at", "left", "right")).alias("f"))
+        # Written first as well: a common passage has one run in very many texts.
+        first = materialize(sorted_into.groupBy("run").agg(
+            F.min(F.struct("doc_id", "text_id", "at", "left", "right")).alias("f"), F.count("*").alias("n"))
+            .where("n > 1").drop("n"), "first-suffixes")
         pairs = sorted_into.join(first, "run").where("text_id <> f.text_id").select(
             "text_id", "at", "left", "right", F.col("f.doc_id").alias("first_id"),
             F.col("f.left").alias("first_left"), F.col("f.right").alias("first_right"))
