@@ -1,139 +1,161 @@
 """Document fingerprints that show what changed between two versions.
 
 A text is cut into paragraphs: its lines, sentences and clauses. Each
-paragraph's digest is added to three cells of a small table (an invertible
-Bloom lookup table: a count and a sum in each cell). The tables of two
-versions are subtracted cell by cell, so that common paragraphs cancel out.
-Cells with a single digest left give it away; taking it out of its other
-cells frees more, until all differing digests are known.
-
-A fingerprint has few cells, so long texts put in only a share of their
-digests: those whose last ``level`` bits are zero. All steps are DataFrame
-operations.
+paragraph's digest is added to three cells of a table (an invertible Bloom
+lookup table; a cell is a sum whose high bits count). The tables of two versions
+are subtracted cell by cell, so that common paragraphs cancel out. Cells
+with a single digest left give it away; taking it out of its other cells
+frees more, until all differing digests are known.
+
+A table grows with the text: it has 2^level parts of CELLS cells, and a
+digest's last ``level`` bits name its part, so every digest is in it. Parts
+that cannot be resolved are tried again in a larger table. All steps are
+DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canasta.session import materialize
 
-CELLS = 60  # a multiple of three
-SAMPLE = 16  # digests of a text that a fingerprint takes, at most about
-GROWTH = 4  # how much larger a table gets when one could not be resolved
+CELLS = 30  # of a part: a multiple of three, and each is a bit of a long
+PART = 6  # digests of a text in a part, on average at most
+GROWTH_BITS = 2  # a part that could not be resolved is dealt into 2^GROWTH_BITS parts
+KEY_BITS = 32
+ONE = 1 << 50  # part of each digest, so that a cell's sum also counts
 _ROUNDS = 14
 _BREAK = r"[\n.!?,;:|]+"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _digest(key: Column) -> Column:
+    return F.lit(ONE) + key * 4096 + F.pmod(F.xxhash64(key), F.lit(4096))
+
+
 def digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs. 12 of 44 bits check the others."""
+    """Distinct digests of a text's paragraphs: ONE, 32 bits of a key and 12 that check it."""
     key = lambda p: F.shiftrightunsigned(F.xxhash64(p), 32)
     pieces = F.filter(F.transform(F.split(text, _BREAK), lambda p: F.trim(p)), lambda p: p != "")
-    return F.array_distinct(F.transform(F.transform(pieces, key), lambda k: k * 4096 + F.pmod(F.xxhash64(k), F.lit(4096))))
+    return F.array_distinct(F.transform(F.transform(pieces, key), _digest))
+
+
+def _placed(digest: Column) -> Column:
+    """A digest and its cells as bits: one of each third of a part."""
+    third = CELLS // 3
+    at = lambda h, k: F.call_function("shiftleft", F.lit(1).cast("long"), (
+        F.pmod(F.shiftright(h, 20 * k), F.lit(third)) + k * third).cast("int"))
+    return F.struct(digest.alias("d"), _bound(F.xxhash64(F.abs(digest)), lambda h: at(h, 0).bitwiseOR(at(h, 1)).bitwiseOR(
+        at(h, 2))).alias("cells"))
 
 
-def _hits(digest: Column, cell: Column, cells: int) -> Column:
-    """Whether a digest belongs in a cell: one of each third of the table."""
-    third = cells // 3
-    return F.pmod(_shifted(F.xxhash64(digest), cell, third), F.lit(third)) == cell % third
+def _added(cells: Column, values: Column) -> Column:
+    """Cells with more digests in them; negative digests are taken out."""
+    return _bound(F.transform(values, _placed), lambda placed: F.transform(cells, lambda c, i: F.aggregate(
+        placed, c, lambda total, p: total + p["d"] * F.getbit(p["cells"], i))))
 
 
-def _shifted(value: Column, cell: Column, third: int) -> Column:
-    return F.when(cell < third, value).when(cell < 2 * third, F.shiftright(value, 20)).otherwise(F.shiftright(value, 40))
+def _part(values: Column) -> Column:
+    """The cells of one part that holds these digests."""
+    return _added(F.array_repeat(F.lit(0).cast("long"), CELLS), values)
 
 
-def _cell(count: Column, total: Column) -> Column:
-    return F.struct(count.cast("long").alias("n"), total.cast("long").alias("sum"))
+def _level(count: Column) -> Column:
+    return F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(count, F.lit(1)) / F.lit(PART)))).cast("int")
 
 
-def cell_table(values: str, cells: int) -> Column:
-    """Table of the digests in an array column."""
-    def fill(cell: Column) -> Column:
-        mine = F.filter(values, lambda d: _hits(d, cell, cells))
-        return F.aggregate(mine, _cell(F.lit(0), F.lit(0)), lambda a, d: _cell(a["n"] + 1, a["sum"] + d))
-    return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), fill)
+def _halved(parts: Column, bit: Column) -> Column:
+    """Deal each list of digests into two, by one bit."""
+    side = lambda p, b: F.filter(p, lambda d: F.getbit(F.abs(d), bit + 12) == b)
+    return F.flatten(F.transform(parts, lambda p: F.array(side(p, 0), side(p, 1))))
 
 
-def peeled(table: str, other: str, cells: int) -> Column:
-    """Subtract two tables and peel: a struct of ``cells`` (what could not
-    be resolved) and ``found`` (digests, negative if only the other has them)."""
+def _parts(values: Column, level: Column) -> Column:
+    bits = F.slice(F.array(*map(F.lit, range(KEY_BITS))), F.lit(1), level)
+    return F.aggregate(bits, F.array(values), _halved)
+
+
+def peeled(cells: Column) -> Column:
+    """Peel a part: a struct of ``cells`` (what could not be resolved),
+    ``found`` (its digests with their signs) and ``more`` (false at the end)."""
+    def single(c: Column) -> Column:
+        return (F.shiftright(F.abs(c), 50) == 1) & (F.abs(c) == _digest(F.shiftright(F.abs(c) - ONE, 12)))
+
     def step(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["n"] * c["sum"] > 0) & (
-            F.pmod(F.xxhash64(F.shiftright(F.abs(c["sum"]), 12)), F.lit(4096)) == F.pmod(F.abs(c["sum"]), F.lit(4096))))
+        pure = F.array_distinct(F.filter(state["cells"], single))
         take = lambda pure: F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(pure, lambda d: _hits(F.abs(d), i, cells)), c,
-                lambda a, d: _cell(a["n"] - F.signum(d).cast("long"), a["sum"] - d))).alias("cells"),
-            F.concat(state["found"], pure).alias("found"))
-        # An array of one binds the list of single digests, which is used more than once.
-        bound = F.transform(F.array(F.array_distinct(F.transform(single, lambda c: c["sum"]))),
-                            lambda pure: F.when(F.size(pure) == 0, state).otherwise(take(pure)))
-        return F.element_at(bound, 1)
-
-    start = F.struct(F.zip_with(table, other, lambda a, b: _cell(a["n"] - b["n"], a["sum"] - b["sum"])).alias("cells"),
-                     F.array().cast("array<bigint>").alias("found"))
+            F.when(F.size(pure) == 0, state["cells"]).otherwise(
+                _added(state["cells"], F.transform(pure, lambda d: -d))).alias("cells"),
+            F.concat(state["found"], pure).alias("found"), (F.size(pure) > 0).alias("more"))
+        return F.when(state["more"], _bound(pure, take)).otherwise(state)
+
+    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(True).alias("more"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step)
 
 
-def sketch(text: str) -> Column:
-    """Struct of level, n (digests taken) and cells."""
-    def of(all_digests: Column) -> Column:
-        level = F.greatest(F.lit(0), F.ceil(F.log2(F.size(all_digests) / F.lit(SAMPLE)))).cast("int")
-        return F.struct(level.alias("level"), F.filter(
-            all_digests, lambda d: F.pmod(F.shiftright(d, 12), F.pow(F.lit(2), level).cast("long")) == 0).alias("taken"))
-    bound = F.transform(F.array(digests(F.col(text))), of)
-    full = F.transform(bound, lambda s: F.struct(
-        s["level"].alias("level"), F.size(s["taken"]).alias("n"), cell_table(s["taken"], CELLS).alias("cells")))
-    return F.element_at(full, 1)
+def difference(a: Column, b: Column) -> Column:
+    """Digests that only one of two lists has, negative if it is the second.
+
+    The lists' tables have the size that the longer one needs. Parts that
+    stay unresolved are dealt into more parts, at last one for each key, so
+    none is left."""
+    level = F.greatest(_level(F.size(a)), _level(F.size(b)))
+    # Adding the second list's digests with a minus sign subtracts its table.
+    both = F.concat(a, F.transform(b, lambda d: -d))
+
+    def attempt(state: Column, bit: Column) -> Column:
+        tried = F.transform(state["parts"], lambda p: F.struct(p.alias("part"), peeled(_part(p)).alias("r")))
+        solved = lambda t: F.forall(t["r"]["cells"], lambda c: c == 0)
+
+        def sort_out(tried: Column) -> Column:
+            rest = F.transform(F.filter(tried, lambda t: ~solved(t)), lambda t: t["part"])
+            for k in range(GROWTH_BITS):
+                rest = _halved(rest, bit + k)
+            return F.struct(rest.alias("parts"), F.concat(state["found"], F.flatten(F.transform(
+                F.filter(tried, solved), lambda t: t["r"]["found"]))).alias("found"))
+        return F.when(F.size(state["parts"]) == 0, state).otherwise(_bound(tried, sort_out))
 
+    start = F.struct(_parts(both, level).alias("parts"), F.array().cast("array<bigint>").alias("found"))
+    # Bits past the key's are zero for all.
+    return F.aggregate(F.sequence(level, F.lit(KEY_BITS + GROWTH_BITS), F.lit(GROWTH_BITS)), start, attempt)["found"]
 
-def as_text(sketched: str) -> Column:
-    """A sketch as a string: level, n, then each cell's count and sum in hex."""
-    cells = F.transform(F.col(sketched)["cells"], lambda c: F.when(c["n"] == 0, "").otherwise(
-        F.concat(F.hex(c["n"]), F.lit("."), F.lower(F.hex(c["sum"])))))
-    return F.concat_ws(":", F.col(sketched)["level"].cast("string"), F.col(sketched)["n"].cast("string"), F.array_join(cells, ","))
 
+def fingerprint(values: Column) -> Column:
+    """The table of a text's digests as a string: level, number of digests,
+    then each cell in hex."""
+    level = _level(F.size(values))
+    cells = F.transform(F.flatten(F.transform(_parts(values, level), _part)), lambda c: F.when(
+        c == 0, "").otherwise(F.lower(F.hex(c))))
+    return F.concat_ws(":", level.cast("string"), F.size(values).cast("string"), F.array_join(cells, ","))
 
-def likeness(a: str, b: str) -> Column:
-    """Share of common digests among all of two sketches, 0 to 1. Counts
-    what both levels take; digests left in cells count as differing."""
-    x, y = F.col(a), F.col(b)
-    level = F.pow(F.lit(2), F.greatest(x["level"], y["level"])).cast("long")
 
-    def of(state: Column) -> Column:
-        outside = F.size(F.filter(state["found"], lambda d: F.pmod(F.shiftright(F.abs(d), 12), level) != 0))
-        left = F.ceil(F.aggregate(state["cells"], F.lit(0).cast("long"), lambda n, c: n + F.abs(c["n"])) / 3)
-        differ = F.size(state["found"]) - outside + left
-        total = F.greatest(x["n"] + y["n"] - outside, differ)
-        return F.when(total + differ == 0, 0.0).otherwise((total - differ) / (total + differ))
-    bound = F.transform(F.array(peeled(f"{a}.cells", f"{b}.cells", CELLS)), of)
-    return F.when(x == y, 1.0).otherwise(F.element_at(bound, 1)).cast("double")
+def likeness(a: Column, b: Column) -> Column:
+    """Share of common digests among all of two lists, 0 to 1."""
+    total = F.size(a) + F.size(b)
+    return F.when(a == b, 1.0).otherwise(
+        _bound(F.size(difference(a, b)), lambda differ: (total - differ) / (total + differ))).cast("double")
 
 
 def changed_paragraphs(versions: DataFrame) -> DataFrame:
     """Digests of paragraphs that only one of two versions has.
 
     Takes id, old and new (null: empty); returns id, removed and added, as
-    digests() gives them. Pairs that a table cannot resolve are tried
-    again with one GROWTH times larger, until none is left."""
-    pending = versions.select("id", *(digests(F.coalesce(c, F.lit(""))).alias(c) for c in ("old", "new")))
-    done, cells = None, CELLS
-    while True:
-        tables = pending.select("id", "old", "new", cell_table("old", cells).alias("a"), cell_table("new", cells).alias("b"))
-        tried = materialize(tables.select("id", "old", "new", peeled("a", "b", cells).alias("r")), "peeled")
-        solved = F.forall("r.cells", lambda c: (c["n"] == 0) & (c["sum"] == 0))
-        found = tried.where(solved).select("id", F.filter("r.found", lambda d: d > 0).alias("removed"),
-                                           F.transform(F.filter("r.found", lambda d: d < 0), lambda d: -d).alias("added"))
-        done = found if done is None else done.union(found)
-        pending = tried.where(~solved).select("id", "old", "new")
-        if pending.isEmpty():
-            return done
-        cells *= GROWTH
+    digests() gives them."""
+    pairs = versions.select("id", *(digests(F.coalesce(c, F.lit(""))).alias(c) for c in ("old", "new")))
+    found = pairs.select("id", difference(F.col("old"), F.col("new")).alias("found"))
+    return found.select("id", F.filter("found", lambda d: d > 0).alias("removed"),
+                        F.transform(F.filter("found", lambda d: d < 0), lambda d: -d).alias("added"))
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """Add the sketch of each text, and text and sketch of the document
+    """Add the digests of each text, and text and digests of the document
     with the next smaller doc_id (for the smallest: the largest).
 
     Documents are dealt into ranges of doc_id; the first one of a range is
@@ -161,9 +183,9 @@ def with_next_text(documents: DataFrame) -> DataFrame:
         "t.doc_id", "t.text", F.col("to").alias("range"), F.lit(True).alias("guest"))
     dealt = rows.withColumn("guest", F.lit(False)).unionByName(extra).repartition("range")
     order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"), F.desc(F.xxhash64("text")))
-    sketched = dealt.withColumn("sketch", sketch("text"))
-    return sketched.withColumn("next", F.lead(F.struct("text", "sketch")).over(order)).where("not guest").select(
-        "doc_id", "text", "sketch", F.col("next.text").alias("next_text"), F.col("next.sketch").alias("next_sketch"))
+    digested = dealt.withColumn("digests", digests(F.col("text")))
+    return digested.withColumn("next", F.lead(F.struct("text", "digests")).over(order)).where("not guest").select(
+        "doc_id", "text", "digests", F.col("next.text").alias("next_text"), F.col("next.digests").alias("next_digests"))
 
 
 def fingerprint_versions(documents: DataFrame) -> DataFrame:
@@ -176,8 +198,10 @@ def fingerprint_versions(documents: DataFrame) -> DataFrame:
     length = F.char_length("text")
     third = F.floor(length / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), length - third), F.substring(F.col("next_text"), F.lit(1), third))
-    rows = with_next_text(documents).withColumn("edited", edited).withColumn("edited_sketch", sketch("edited"))
+    rows = with_next_text(documents).withColumn("edited", edited).withColumn(
+        "edited_digests", digests(F.col("edited")))
     return rows.select(
         "doc_id", length.cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-        as_text("sketch").alias("fingerprint"), as_text("edited_sketch").alias("edited_fingerprint"),
-        likeness("sketch", "edited_sketch").alias("near_edited"), likeness("sketch", "next_sketch").alias("near_next"))
+        fingerprint(F.col("digests")).alias("fingerprint"), fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
+        likeness(F.col("digests"), F.col("edited_digests")).alias("near_edited"),
+        likeness(F.col("digests"), F.col("next_digests")).alias("near_next"))

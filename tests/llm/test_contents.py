@@ -67,6 +67,15 @@ def test_fingerprints_of_edited_versions(spark):
     assert alone.edited_sha256 == hashlib.sha256(b"abcdab").hexdigest()
 
 
+def test_fingerprints_cover_every_paragraph_of_long_texts(spark):
+    old = [f"line {i}" for i in range(1000)]
+    new = [f"other {i}" if i % 100 == 7 else line for i, line in enumerate(old)]
+    texts = [(2, "\n".join(old)), (1, "\n".join(new)), (0, "\n".join(f"third {i}" for i in range(90)))]
+    rows = {r.doc_id: r for r in fingerprint_versions(documents(spark, texts)).collect()}
+    assert rows[2].fingerprint != rows[1].fingerprint
+    assert rows[2].near_next == 990 / 1010 and rows[1].near_next == 0
+
+
 def test_changed_paragraphs_are_recovered_from_larger_tables(spark):
     old = [f"line {i}" for i in range(400)]
     new = old[:100] + [f"other {i}" for i in range(150)] + old[250:]
