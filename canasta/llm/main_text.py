@@ -5,8 +5,9 @@ one node of the host's tree. A node's contents (its texts, and the order
 of its elements) that return on most of the host's pages have a high
 entropy over the pages, and a node full of them is of low importance: a
 menu, a footer, a notice. Branches of low importance are removed from each
-page. Elements that say what they are (nav, footer, class="ad", article,
-main) need no statistics; they also decide for pages alone on their host.
+page, inside its article too; a node stays if a part below it is important.
+Elements that say what they are (nav, footer, class="ad", article, main) are
+a further hint, and the only one for pages alone on their host.
 """
 
 from __future__ import annotations
@@ -97,33 +98,33 @@ def page_blocks(source: str) -> Iterator[Block]:
     yield from end_block()
 
 
-def _open_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the site's tree needs of each page: the contents of nodes that
-    no element explains. A null feature stands for the node itself."""
+def _site_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the site's tree needs of each page: the contents of all nodes that
+    are not noise by name. A null feature stands for the node itself."""
     for batch in batches:
         out: list[tuple] = []
-        for site, source in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist()):
+        for site, page, source in zip(*(batch.column(n).to_pylist() for n in ("site", "page", "html"))):
             blocks = [b for b in page_blocks(source) if not b.noise]
-            if any(b.article for b in blocks):
-                continue
             texts = {(b.node, b.text) for b in blocks}
             nodes = dict.fromkeys(b.node for b in blocks)
             parents = {n: tuple(m for m in nodes if m.rpartition("/")[0] == n) for n in nodes}
-            out += [(site, n, t) for n, t in texts] + [(site, n, None) for n in nodes]
-            out += [(site, n, f"<{'>'.join(c)}") for n, c in parents.items() if c]
-        site, node, feature = zip(*out) if out else ((), (), ())
-        yield pa.record_batch([pa.array(x, pa.string()) for x in (site, node, feature)], ["site", "node", "feature"])
+            out += [(site, page, n, t) for n, t in texts] + [(site, page, n, None) for n in nodes]
+            out += [(site, page, n, f"<{'>'.join(c)}") for n, c in parents.items() if c]
+        site, page, node, feature = zip(*out) if out else ((), (), (), ())
+        yield pa.record_batch([pa.array(site, pa.string()), pa.array(page, pa.int64()), pa.array(node, pa.string()),
+                               pa.array(feature, pa.string())], ["site", "page", "node", "feature"])
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
     """Importance (0 to 1) of each node of each site's tree, by the pages
-    that have it: site, node, n_pages, importance.
+    that have it: site, node, n_pages, importance. Copies of a page count once.
 
     A content on k of n pages has the entropy log k / log n; importance is
     what is left of 1 after the mean entropy of the node's contents."""
-    seen = pages.mapInArrow(_open_nodes, "site string, node string, feature string").groupBy(
-        "site", "node", F.xxhash64("feature").alias("feature"), F.col("feature").isNull().alias("whole")).agg(
-        F.count("*").alias("k"))
+    contents = pages.select("site", "html", F.xxhash64("html").alias("page")).mapInArrow(
+        _site_nodes, "site string, page long, node string, feature string")
+    seen = contents.select("site", "node", F.xxhash64("feature").alias("feature"), F.col("feature").isNull().alias("whole"),
+                           "page").distinct().groupBy("site", "node", "feature", "whole").agg(F.count("*").alias("k"))
     return seen.groupBy("site", "node").agg(
         F.max(F.when(F.col("whole"), F.col("k"))).alias("n_pages"),
         F.avg(F.when(~F.col("whole"), F.log("k"))).alias("spread")).select(
@@ -135,10 +136,14 @@ def node_importance(pages: DataFrame) -> DataFrame:
 def main_text(source: str, unimportant: set[str]) -> str:
     """Text of a page's article (without one, of all that is left), a line for each block."""
     blocks = [b for b in page_blocks(source) if not b.noise]
-    if any(b.article for b in blocks):
-        return "\n".join(b.text for b in blocks if b.article)
-    low = tuple(f"{n}/" for n in unimportant)
-    return "\n".join(b.text for b in blocks if not f"{b.node}/".startswith(low))
+    if unimportant:
+        needed = set()  # nodes around important ones
+        for node in {b.node for b in blocks} - unimportant:
+            while node and node not in needed:
+                needed.add(node)
+                node = node.rpartition("/")[0]
+        blocks = [b for b in blocks if b.node not in unimportant or b.node in needed]
+    return "\n".join(b.text for b in [b for b in blocks if b.article] or blocks)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

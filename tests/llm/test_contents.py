@@ -123,3 +123,12 @@ def test_parts_that_a_site_repeats_are_removed(spark):
     assert all(got[i].text == f"{prose(i, 9)}\n{prose(i + 50, 9)}" for i in range(12))
     assert got[20].text.startswith("Welcome back\nCall us\n") and (got[21].text, got[21].n_chars) == ("", 0)
     assert extract_main_text(frame.limit(0)).count() == 0
+
+
+def test_repeated_parts_inside_articles_are_removed(spark):
+    body = lambda i: (f"<body><main><p>Stories<div class=x><p>Call us today<p>Offers end soon</div><article><p>{prose(i, 9)}"
+                      f"<div><p>More from here</div><p>{prose(i + 50, 9)}</article></main>")
+    pages = [(i, "http://site/x", body(i)) for i in range(12)]
+    pages += [(i, "http://copies/x", "<article><p>One story") for i in range(20, 30)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, PAGES)).collect()}
+    assert got == {i: f"Stories\n{prose(i, 9)}\n{prose(i + 50, 9)}" for i in range(12)} | dict.fromkeys(range(20, 30), "One story")
