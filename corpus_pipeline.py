@@ -21,8 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keep the document with the smallest id of each group that shares 80 % of its shingles."""
+    return near_duplicates.keep_one_of_each(docs, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from tests.llm.common import documents, prose
 
 
 def test_stages_keep_columns_and_drop_what_they_should(spark, sf0001):
@@ -10,3 +11,9 @@ def test_stages_keep_columns_and_drop_what_they_should(spark, sf0001):
         assert stage(spark, docs.limit(0), sf0001).count() == 0
     packed = corpus_pipeline.run(spark, sf0001)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_documents_that_share_four_fifths_of_their_shingles_are_near_duplicates(spark):
+    text = prose(1, 200, 10**6)
+    docs = documents(spark, [(1, text), (2, f"{text} {prose(2, 43, 10**6)}"), (3, f"{text} {prose(3, 80, 10**6)}")])
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
