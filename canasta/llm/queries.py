@@ -1,8 +1,8 @@
 """Each corpus operator over the whole tables of a folder.
 
 Functions take (spark, tables_dir), the folder that holds
-documents.parquet, pages.parquet and benchmark.parquet, and return one row
-per document, page, piece or span. Held-out parts are folds by CRC-32 of
+documents.parquet, pages.parquet, benchmark.parquet and labels.parquet, and
+return one row per document, page, piece, span or filter step. Held-out parts are folds by CRC-32 of
 the decimal id. The packing query reads the tokenizer from the folder that
 TOKENIZER_DIR names.
 """
@@ -14,8 +14,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canasta.llm import (contamination, fingerprints, language, language_model, main_text, near_duplicates, packing,
-                         repeated_passages, sharding, warc_bundles)
+from canasta.llm import (contamination, fill_in_middle, filter_audit, fingerprints, language, language_model, main_text,
+                         near_duplicates, packing, repeated_passages, secret_scan, sharding, warc_bundles)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,30 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, and all places."""
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s.kind != "guess")
+    return secret_scan.find_secrets(_table(spark, tables_dir, "documents")).select(
+        "doc_id", *[count(kind) for kind in secret_scan.KINDS],
+        F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def make_fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-middle examples of all documents, and the texts rebuilt from them, as digests."""
+    return fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
