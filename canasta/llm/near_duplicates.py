@@ -4,10 +4,13 @@ A document is its set of five-word shingles. One hash function deals the
 shingles into bins; the smallest hash of each bin is the signature, and
 empty bins borrow from a bin that a fixed random order names (optimal
 densification), so short texts keep as many usable bins as long ones.
-Bands of bins are buckets. In a bucket, only edges from one centre to the
-other members are checked, so the number of pairs follows the number of
-documents and not the square of a group's size. Every edge is confirmed
-on the full shingle sets.
+Bands of bins are buckets. In a bucket, edges from one centre to the other
+members are checked, so the number of pairs follows the number of documents
+and not the square of a group's size. Where some members do not link to the
+centre (pages of one template, say), links between the others are found by
+their rarest shingles: two sets that are similar enough must share one of
+them, while what all members have in common tells nothing and is left out.
+Every edge is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canasta.llm.components import connected_components
@@ -99,13 +102,67 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                       ).select("a", "b")
 
 
-def _links(documents: DataFrame, signatures: DataFrame, percent: int) -> DataFrame | None:
-    """Confirmed links between different shingle sets, as set ids (a, b).
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as it takes for any two sets
+    with ``percent`` of their union in common to share one:
+    (shingle, set_id, n, place, short).
+
+    Shingles are ordered by the number of sets that have them. Two sets share
+    one within the first n - s + 1 places of both, where s is the least number
+    they must have in common. ``short`` marks the places that are enough in the
+    smaller set. Shingles of a single set link nothing and only take up places."""
+    shingles = sets.select("set_id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1")
+    order = Window.partitionBy("set_id").orderBy("k", "shingle")
+    shared = F.count("*").over(Window.partitionBy("set_id"))
+    placed = shingles.join(common, "shingle").select(
+        "shingle", "set_id", "n", (F.col("n") - shared + F.row_number().over(order) - 1).alias("place"))
+    return placed.where(f"place <= n - ({percent} * n + 99) div 100").withColumn(
+        "short", F.expr(f"place <= n - ({2 * percent} * n + {99 + percent}) div {100 + percent}"))
+
+
+def _can_link(percent: int) -> str:
+    """Condition on two rows a and b of one shingle: what follows it in both sets is enough for a link."""
+    return (f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n) "
+            "and if(a.n < b.n, a.short, if(b.n < a.n, b.short, a.short or b.short))")
+
+
+def _links_by_rare_shingles(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of different groups, and the groups' own links.
+
+    ``known`` has the links found so far. Sets that share a rare shingle are
+    compared with the one among them that has most such company, then all that
+    are still in different groups with each other."""
+    rare = materialize(_rare_shingles(sets, percent), "rare-shingles")
+    company = rare.join(rare.groupBy("shingle").agg(F.count("*").alias("k")), "shingle").groupBy("set_id").agg(
+        F.sum("k").alias("company"))
+    centre = rare.join(company, "set_id").groupBy("shingle").agg(
+        F.max(F.struct("company", "set_id", "n", "place", "short")).alias("c")).select("shingle", "c.*")
+    edges = rare.alias("a").join(centre.alias("b"), "shingle").where("a.set_id <> b.set_id").where(_can_link(percent))
+    links = materialize(_confirmed(_pairs(edges), sets, percent), "links")
+    groups = materialize(connected_components(known.union(links)), "groups")
+
+    grouped = rare.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    largest = grouped.groupBy("shingle", "component").agg(F.count("*").alias("k")).groupBy("shingle").agg(
+        F.count("*").alias("groups"), F.max(F.struct("k", "component"))["component"].alias("largest")).where("groups > 1")
+    grouped = materialize(grouped.join(largest, "shingle"), "rare-shingles-by-group")
+    edges = grouped.where("component <> largest").alias("a").join(grouped.alias("b"), "shingle").where(
+        "a.component <> b.component").where(_can_link(percent))
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+        _confirmed(_pairs(edges), sets, percent))
+
+
+def _pairs(edges: DataFrame) -> DataFrame:
+    return edges.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+
+
+def _links(documents: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links that join all groups of shingle sets, as set ids (a, b).
 
     In each bucket the member that meets most others over all its buckets
     is the centre: in a group of edited copies that is the original, which
-    all of them resemble more than each other. Members that do not link to
-    the centre form the bucket's next round, until a round links nothing.
+    all of them resemble more than each other.
     """
     sets = signatures.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
@@ -117,23 +174,16 @@ def _links(documents: DataFrame, signatures: DataFrame, percent: int) -> DataFra
                                                     F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     full = materialize(texts.select("text").mapInArrow(_sets, "set_id long, shingles array<long>")
                        .groupBy("set_id").agg(F.any_value("shingles").alias("shingles")), "shingle-sets")
-    found, tried = None, None
-    while True:
-        rank = members.groupBy("set_id").agg(F.sum("n").alias("met"))
-        ranked = members.join(rank, "set_id")
-        centre = ranked.groupBy("bucket").agg(F.max(F.struct("met", "set_id"))["set_id"].alias("centre"))
-        stars = materialize(members.join(centre, "bucket").where("set_id <> centre"), "stars")
-        edges = stars.select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-        links = materialize(_confirmed(edges, full, percent), "links")
-        if links.isEmpty():
-            return found
-        found = links if found is None else found.union(links)
-        rest = stars.join(links, (F.col("centre") == F.col("a")) & (F.col("set_id") == F.col("b")), "left_anti")
-        rest = rest.select("bucket", "set_id")
-        members = materialize(rest.join(rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"),
-                              "buckets")
-        if members.isEmpty():
-            return found
+    met = members.groupBy("set_id").agg(F.sum("n").alias("met"))
+    centre = members.join(met, "set_id").groupBy("bucket").agg(F.max(F.struct("met", "set_id"))["set_id"].alias("centre"))
+    stars = materialize(members.join(centre, "bucket").where("set_id <> centre"), "stars")
+    links = materialize(_confirmed(stars.select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct(),
+                                   full, percent), "links")
+    loose = stars.join(links, (F.col("centre") == F.col("a")) & (F.col("set_id") == F.col("b")), "left_anti")
+    # Two others and more: they may link with each other.
+    unsettled = stars.where("n > 2").join(loose.select("bucket").distinct(), "bucket", "left_semi").select("set_id").distinct()
+    unsettled = materialize(full.join(unsettled, "set_id", "left_semi"), "unsettled-sets")
+    return links if unsettled.isEmpty() else _links_by_rare_shingles(unsettled, links, percent)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -149,13 +199,11 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         _signatures, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, set_id long, "
                      "n_shingles long, bands array<long>"), "signatures")
     firsts = signatures.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    links = _links(documents, signatures, percent)
-    if links is not None:
-        groups = materialize(connected_components(links), "components")
-        linked = groups.join(firsts, groups.node == firsts.set_id).select("set_id", "component", "first_id")
-        linked = linked.join(linked.groupBy("component").agg(F.min("first_id").alias("low")), "component")
-        firsts = firsts.join(linked.select("set_id", "low"), "set_id", "left").select(
-            "set_id", F.coalesce("low", "first_id").alias("first_id"))
+    groups = materialize(connected_components(_links(documents, signatures, percent)), "components")
+    linked = groups.join(firsts, groups.node == firsts.set_id).select("set_id", "component", "first_id")
+    linked = linked.join(linked.groupBy("component").agg(F.min("first_id").alias("low")), "component")
+    firsts = firsts.join(linked.select("set_id", "low"), "set_id", "left").select(
+        "set_id", F.coalesce("low", "first_id").alias("first_id"))
     rows = signatures.drop("bands").join(firsts, "set_id", "left").withColumn(
         "component_id", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("first_id")))
     return rows.select("doc_id", "n_shingles", "component_id",
@@ -163,6 +211,15 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, percent: int = 85) -> DataFrame:
-    """The documents without those that nearly repeat one with a smaller id."""
-    kept = near_duplicates(documents, percent).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(F.col("__kept")), "left_semi")
+    """The documents without those that nearly repeat one with a smaller id.
+
+    Of rows that repeat an id and its text one stays; an id with several
+    texts stays with all of them if one is kept."""
+    kept = materialize(near_duplicates(documents, percent).groupBy(F.col("doc_id").alias("__id")).agg(
+        F.bool_or("kept").alias("__kept"), F.count("*").alias("__rows")).where("__kept"), "kept")
+    same = documents["doc_id"].eqNullSafe(F.col("__id"))
+    once = documents.join(kept.where("__rows = 1"), same, "left_semi")
+    repeated = kept.where("__rows > 1")
+    if repeated.isEmpty():
+        return once
+    return once.union(documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -58,6 +58,28 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert kept.where("doc_id between 99 and 200").count() == len({group[i] for i in group if 99 <= i <= 200})
 
 
+def test_links_between_pages_of_one_template(spark):
+    """Any two pages share a little less than it takes, but for some pairs and chains."""
+    template = prose(3, 500, 10**6)
+    own = {i: prose(1000 + i, 50, 10**6) for i in range(200)}
+    links = [(i, i + 100) for i in range(20)] + [(30, 31), (31, 32), (32, 33)]
+    for a, b in links:  # b's own part is a's but for a few words
+        own[b] = own[a] + f" more{b}"
+    texts = [(i, f"{template} {t}") for i, t in own.items()]
+    sets = {i: set(zip(*(words(t)[k:] for k in range(5)))) for i, t in texts}
+    similar = {(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert set(links) <= similar and len(similar) < 30
+    want = {i: i for i in own} | {b: a for a, b in links[:20]} | dict.fromkeys((31, 32, 33), 30)
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()} == want
+
+
+def test_one_of_repeated_rows_is_kept(spark):
+    texts = [(1, prose(1, 30))] * 5 + [(2, prose(1, 30)), (3, "a b"), (3, "c d")] + [(None, "x y")] * 2 + [(4, None)] * 2
+    kept = keep_one_of_each(documents(spark, texts)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([
+        (1, prose(1, 30)), (3, "a b"), (3, "c d"), (0, "x y"), (4, "")])
+
+
 def test_repeated_passages_equal_shared_windows(spark):
     shared, short = prose(5, 51, 10**6), prose(6, MIN_WORDS - 1, 10**6)
     texts = [(i, f"{prose(20 + i, 40 + i)} {shared if i % 3 == 0 else short} {prose(60 + i, 30)}") for i in range(12)]
