@@ -3,9 +3,11 @@
 Of all suffixes of a text only those at minimiser positions are kept: in
 each window of positions, the one whose next ANCHOR_WORDS words hash
 lowest. Any passage of MIN_WORDS words holds a whole window, so two texts
-that share one keep the same suffix inside it. Suffixes are grouped by
-their first words, compared with the first suffix of the group they sort
-into, and each match is then extended to the left and to the right.
+that share one keep the same suffix inside it. Sorted by those words, equal
+suffixes are neighbours. Around them, matches are extended to the left and
+to the right: each passage of MIN_WORDS words that has the suffix as its
+minimiser is compared with its neighbours in sorted order, and passages that
+overlap are joined. A passage is found however many variants of it there are.
 
 Words are as in text_arrays. Repeats inside a single text are left alone.
 The text whose document has the smallest id keeps a passage; equal texts
@@ -27,18 +29,17 @@ from canasta.session import materialize
 MIN_WORDS = 50
 ANCHOR_WORDS = 25
 WINDOW = MIN_WORDS - ANCHOR_WORDS + 1  # at most 32, see minimisers()
-REACH = MIN_WORDS - ANCHOR_WORDS  # no match reaches further past its outer anchors
-HALF = REACH // 2
 
 # Names no input column is likely to have.
 _SPANS, _OWNER = "__repeated_spans", "__spans_of"
 _SPACE = " \t\n\v\f\r"
 
 
-def minimisers(anchors: np.ndarray, first: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Positions with the lowest anchor hash of some window inside one text."""
+def minimisers(anchors: np.ndarray, first: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each passage of MIN_WORDS words inside one text starts, and the
+    position in its window with the lowest anchor hash."""
     if len(anchors) < WINDOW:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     at = np.arange(len(anchors), dtype=np.uint64)
     low, length = (anchors & ~np.uint64(31)) | (at & np.uint64(31)), 1
     while 2 * length <= WINDOW:
@@ -46,7 +47,7 @@ def minimisers(anchors: np.ndarray, first: np.ndarray, n_words: np.ndarray) -> n
     low = np.minimum(low[:len(anchors) - WINDOW + 1], low[WINDOW - length:])
     text = np.repeat(np.arange(len(n_words)), n_words)[:len(low)]
     starts = np.flatnonzero(np.arange(len(low)) + MIN_WORDS <= first[1:][text])
-    return np.unique(starts + (((low[starts] & np.uint64(31)).astype(np.int64) - starts) & 31))
+    return starts, starts + (((low[starts] & np.uint64(31)).astype(np.int64) - starts) & 31)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +56,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = split_words(data, offsets)
         n_words = np.diff(words.first)
         anchors = run_hashes(words.hashes, ANCHOR_WORDS)
-        at = minimisers(anchors, words.first, n_words)
+        at = np.unique(minimisers(anchors, words.first, n_words)[1])
         text = np.searchsorted(words.first, at, "right") - 1
         ids = rows.column("text_id").to_numpy(zero_copy_only=False)
         yield pa.record_batch([
@@ -65,48 +66,21 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["anchor", "text_id", "at"])
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each listed suffix, hashes of the words around its anchor, nearest first."""
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all passages of MIN_WORDS words whose minimiser is a listed suffix."""
     for rows, data, offsets in row_chunks(batches, "text"):
         words = split_words(data, offsets)
         lists = rows.column("at")
         counts = pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)
-        text = np.repeat(np.arange(len(counts)), counts)
-        at = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + words.first[text]
-        short = np.append(words.hashes.astype(np.uint32) | np.uint32(1), np.uint32(0))  # 0: no word there
-        step = np.arange(REACH)
-        left = at[:, None] - 1 - step
-        right = at[:, None] + ANCHOR_WORDS + step
-        left = short[np.where(left >= words.first[text][:, None], left, -1)]
-        right = short[np.where(right < words.first[text + 1][:, None], right, -1)]
-        anchors = run_hashes(words.hashes, ANCHOR_WORDS)
-        fixed = pa.binary(4 * REACH)
-        yield pa.record_batch(
-            [pa.array(anchors[at].view(np.int64)), rows.column("doc_id").take(pa.array(text)),
-             rows.column("text_id").take(pa.array(text)), pa.array((at - words.first[text]).astype(np.int32)),
-             *(pa.Array.from_buffers(fixed, len(at), [None, pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
-               for x in (left, right))],
-            ["anchor", "doc_id", "text_id", "at", "left", "right"])
-
-
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extend matches word by word; keep those of MIN_WORDS words or more."""
-    def common(a: pa.Array, b: pa.Array) -> np.ndarray:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, REACH) for x in (a, b))
-        differ = np.concatenate([(a != b) | (a == 0), np.ones((len(a), 1), bool)], axis=1)
-        return differ.argmax(1)
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        left = common(batch.column("left"), batch.column("first_left"))
-        right = common(batch.column("right"), batch.column("first_right"))
-        at = batch.column("at").to_numpy()
-        found = pa.array(left + ANCHOR_WORDS + right >= MIN_WORDS)
+        listed = np.zeros(len(words.hashes) + 1, bool)
+        listed[lists.flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], counts)] = True
+        starts, at = minimisers(run_hashes(words.hashes, ANCHOR_WORDS), words.first, np.diff(words.first))
+        starts = starts[listed[at]]
+        text = np.searchsorted(words.first, starts, "right") - 1
         yield pa.record_batch(
-            [batch.column("text_id"), pa.array((at - left).astype(np.int32)),
-             pa.array((at + ANCHOR_WORDS + right).astype(np.int32)), batch.column("first_id")],
-            ["text_id", "start", "end", "first_id"]).filter(found)
+            [pa.array(run_hashes(words.hashes, MIN_WORDS)[starts].view(np.int64)), rows.column("doc_id").take(pa.array(text)),
+             rows.column("text_id").take(pa.array(text)), pa.array((starts - words.first[text]).astype(np.int32))],
+            ["passage", "doc_id", "text_id", "start"])
 
 
 def _text_spans(texts: DataFrame, firsts: DataFrame, suffixes: DataFrame, id_type: str) -> DataFrame:
@@ -120,25 +94,16 @@ def _text_spans(texts: DataFrame, firsts: DataFrame, suffixes: DataFrame, id_typ
               .groupBy("text_id").agg(F.collect_set("at").alias("at"))
               .join(firsts.select("text_id", F.col("first_id").alias("owner")), "text_id"))
     # One document of each text is enough; null ids count as ids here.
-    around = materialize(
+    passages = materialize(
         texts.join(wanted, "text_id").where(F.col("doc_id").eqNullSafe(F.col("owner")))
         .select("doc_id", "text_id", "text", "at")
-        .mapInArrow(_contexts, f"anchor long, doc_id {id_type}, text_id long, at int, left binary, right binary"),
-        "suffixes")
-    spans = None
-    # A match that reaches MIN_WORDS has half of the missing words on one side.
-    for side, words in (("left", HALF), ("right", REACH - HALF)):
-        sorted_into = around.withColumn("run", F.xxhash64("anchor", F.substring(side, 1, 4 * words)))
-        # Written first as well: a common passage has one run in very many texts.
-        first = materialize(sorted_into.groupBy("run").agg(
-            F.min(F.struct("doc_id", "text_id", "at", "left", "right")).alias("f"), F.count("*").alias("n"))
-            .where("n > 1").drop("n"), "first-suffixes")
-        pairs = sorted_into.join(first, "run").where("text_id <> f.text_id").select(
-            "text_id", "at", "left", "right", F.col("f.doc_id").alias("first_id"),
-            F.col("f.left").alias("first_left"), F.col("f.right").alias("first_right"))
-        found = pairs.mapInArrow(_extended, f"text_id long, start int, end int, first_id {id_type}")
-        spans = found if spans is None else spans.union(found)
-    return spans.selectExpr("text_id", "start", "end", "first_id").transform(_merged)
+        .mapInArrow(_passages, f"passage long, doc_id {id_type}, text_id long, start int"), "passages")
+    # Equal passages are neighbours when sorted; the first of them stays. Written for the same reason.
+    holder = F.struct("doc_id", "text_id")
+    first = materialize(passages.groupBy("passage").agg(F.min(holder).alias("f"), F.max(holder).alias("last"))
+                        .where("f <> last").select("passage", "f"), "first-passages")
+    return passages.join(first, "passage").where("text_id <> f.text_id").select(
+        "text_id", "start", (F.col("start") + MIN_WORDS).alias("end"), F.col("f.doc_id").alias("first_id")).transform(_merged)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

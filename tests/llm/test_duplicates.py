@@ -87,13 +87,33 @@ def test_repeated_passages_equal_shared_windows(spark):
     got = defaultdict(set)
     for r in repeated_passages(documents(spark, texts + ODD)).collect():
         got[r.doc_id] |= set(range(r.start_word, r.start_word + r.n_words))
-    first, want = {}, defaultdict(set)
-    for i, t in texts:
+    want = shared_words(texts)
+    assert got == want and set(want) == {3, 6, 9, 51}
+
+
+def shared_words(texts):
+    """Word places of each text inside a passage that a text with a smaller id has too."""
+    first, found = {}, defaultdict(set)
+    for i, t in sorted(texts):
         w = words(t)
         for j in range(len(w) - MIN_WORDS + 1):
             if first.setdefault(tuple(w[j:j + MIN_WORDS]), i) < i:
-                want[i] |= set(range(j, j + MIN_WORDS))
-    assert got == want and set(want) == {3, 6, 9, 51}
+                found[i] |= set(range(j, j + MIN_WORDS))
+    return found
+
+
+def test_variants_of_a_passage_hide_no_repeat(spark):
+    """In each group one text has part of a passage, two have all of it, and others vary its ends."""
+    texts = []
+    for g in range(60):
+        passage, rng = prose(500 + g, 52, 10**6).split(), random.Random(g)
+        parts = [passage[:45], passage, passage, passage[7:], passage[rng.randrange(20):], passage[:rng.randrange(30, 52)]]
+        texts += [(10 * g + k, " ".join([prose(10**4 + 10 * g + k, 20, 10**6), *part, prose(2 * 10**4 + 10 * g + k, 20, 10**6)]))
+                  for k, part in enumerate(parts)]
+    got = defaultdict(set)
+    for r in repeated_passages(documents(spark, texts)).collect():
+        got[r.doc_id] |= set(range(r.start_word, r.start_word + r.n_words))
+    assert got == shared_words(texts) and len(got) >= 60
 
 
 def test_cutting_keeps_one_copy_and_every_other_word(spark):
