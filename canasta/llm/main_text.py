@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,34 +43,50 @@ NOISE_NAMES = set("ad ads advert advertisement advertising banner breadcrumb bre
                   "pagination popup promo promoted related replies respond share sharing sidebar signup social sponsor "
                   "sponsored subscribe toolbar widget widgets".split())
 
+# A tag that is never closed goes on to the end of the page, so no part of a page is read twice.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|svg|iframe|object)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<[!?/a-z][^>]*+>", re.I | re.S)
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Block(NamedTuple):
-    node: str  # the containers around it
+    node: int  # the innermost container around it
     text: str
     noise: bool
     article: bool
 
 
-def page_blocks(source: str) -> Iterator[Block]:
-    """Blocks of text of a page, in order. Scripts, styles and comments of
-    the source are skipped, character references decoded, and white space
-    inside a block is one space."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # element, node, noise, article
+class Container(NamedTuple):
+    element: str
+    node: int
+    noise: bool
+    article: bool
+
+
+def _node_id(parent: int, name: str) -> int:
+    """Number of a node: the same for the same path of containers, however deep."""
+    return int.from_bytes(blake2b(f"{parent}/{name}".encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def page_blocks(source: str) -> tuple[list[Block], dict[int, int]]:
+    """Blocks of text of a page, in order, and the parent of each node.
+    Scripts, styles and comments of the source are skipped, character
+    references decoded, and white space inside a block is one space."""
+    stack = [Container("", 0, False, False)]
+    is_open: Counter[str] = Counter()  # elements on the stack
+    blocks: list[Block] = []
+    parents: dict[int, int] = {}
     line: list[str] = []
     at = 0
 
-    def end_block() -> Iterator[Block]:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text:
-            yield Block(stack[-1][1], text, *stack[-1][2:])
+            blocks.append(Block(stack[-1].node, text, stack[-1].noise, stack[-1].article))
 
     for token in TOKEN.finditer(source):
         if token.start() > at:
@@ -79,23 +97,29 @@ def page_blocks(source: str) -> Iterator[Block]:
             line.append(" ")
         if name not in BREAKS:
             continue
-        yield from end_block()
+        end_block()
         if name not in CONTAINERS:
             continue
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth:
-                del stack[depth:]
+            while is_open[name]:
+                closed = stack.pop().element
+                is_open[closed] -= 1
+                if closed == name:
+                    break
             continue
-        _, node, noise, article = stack[-1]
+        _, parent, noise, article = stack[-1]
         said = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(token[4])} if token[4] else {}
         names = re.findall("[a-z]+", f"{said.get('class', '')} {said.get('id', '')}")
         noise = (noise or name in NOISE_ELEMENTS or said.get("role") in NOISE_ROLES or not NOISE_NAMES.isdisjoint(names)
                  and name not in ("body", "main", "article") or name == "header" and not article)
         article = article or name in ("article", "main")
-        stack.append((name, f"{node}/{'.'.join([name, *names])}", noise, article))
+        node = _node_id(parent, ".".join([name, *names]))
+        parents[node] = parent
+        stack.append(Container(name, node, noise, article))
+        is_open[name] += 1
     line.append(source[at:])
-    yield from end_block()
+    end_block()
+    return blocks, parents
 
 
 def _site_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +128,17 @@ def _site_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out: list[tuple] = []
         for site, page, source in zip(*(batch.column(n).to_pylist() for n in ("site", "page", "html"))):
-            blocks = [b for b in page_blocks(source) if not b.noise]
-            texts = {(b.node, b.text) for b in blocks}
-            nodes = dict.fromkeys(b.node for b in blocks)
-            parents = {n: tuple(m for m in nodes if m.rpartition("/")[0] == n) for n in nodes}
+            blocks, parents = page_blocks(source)
+            texts = {(b.node, b.text) for b in blocks if not b.noise}
+            nodes = dict.fromkeys(b.node for b in blocks if not b.noise)
+            children: dict[int, list[str]] = {}
+            for n in nodes:
+                if parents.get(n) in nodes:
+                    children.setdefault(parents[n], []).append(str(n))
             out += [(site, page, n, t) for n, t in texts] + [(site, page, n, None) for n in nodes]
-            out += [(site, page, n, f"<{'>'.join(c)}") for n, c in parents.items() if c]
+            out += [(site, page, n, f"<{'>'.join(c)}") for n, c in children.items()]
         site, page, node, feature = zip(*out) if out else ((), (), (), ())
-        yield pa.record_batch([pa.array(site, pa.string()), pa.array(page, pa.int64()), pa.array(node, pa.string()),
+        yield pa.record_batch([pa.array(site, pa.string()), pa.array(page, pa.int64()), pa.array(node, pa.int64()),
                                pa.array(feature, pa.string())], ["site", "page", "node", "feature"])
 
 
@@ -122,7 +149,7 @@ def node_importance(pages: DataFrame) -> DataFrame:
     A content on k of n pages has the entropy log k / log n; importance is
     what is left of 1 after the mean entropy of the node's contents."""
     contents = pages.select("site", "html", F.xxhash64("html").alias("page")).mapInArrow(
-        _site_nodes, "site string, page long, node string, feature string")
+        _site_nodes, "site string, page long, node long, feature string")
     seen = contents.select("site", "node", F.xxhash64("feature").alias("feature"), F.col("feature").isNull().alias("whole"),
                            "page").distinct().groupBy("site", "node", "feature", "whole").agg(F.count("*").alias("k"))
     return seen.groupBy("site", "node").agg(
@@ -133,15 +160,16 @@ def node_importance(pages: DataFrame) -> DataFrame:
         .alias("importance"))
 
 
-def main_text(source: str, unimportant: set[str]) -> str:
+def main_text(source: str, unimportant: set[int]) -> str:
     """Text of a page's article (without one, of all that is left), a line for each block."""
-    blocks = [b for b in page_blocks(source) if not b.noise]
+    blocks, parents = page_blocks(source)
+    blocks = [b for b in blocks if not b.noise]
     if unimportant:
         needed = set()  # nodes around important ones
         for node in {b.node for b in blocks} - unimportant:
             while node and node not in needed:
                 needed.add(node)
-                node = node.rpartition("/")[0]
+                node = parents[node]
         blocks = [b for b in blocks if b.node not in unimportant or b.node in needed]
     return "\n".join(b.text for b in [b for b in blocks if b.article] or blocks)
 

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import re
+import time
 from collections import defaultdict
 
 from canasta.llm.contamination import find_contamination, proximity_matches, without_contaminated
@@ -106,6 +107,14 @@ def test_archives_give_back_every_page(spark):
     assert read_bundles(write_bundles(frame.limit(0), scratch_path(spark, "warc"))).count() == 0
 
 
+def test_malformed_pages_take_linear_time():
+    for page in ("<a " * 350_000, "<a \">\" " * 150_000, "<div>" * 100_000 + "x" + "</section></div>" * 100_000, "<!-" * 350_000,
+                 "</p " * 300_000, "<ul><li>x" * 100_000):
+        started = time.monotonic()
+        main_text(page, {1})
+        assert time.monotonic() - started < 10, page[:20]
+
+
 def test_main_text_of_a_page():
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><header>Site</header>
       <nav><ul><li>Menu</ul></nav><div class="ad-box">Buy</div><!-- <p>hidden --><article><header><h1>Head&amp;line</h1></header>
