@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canasta.llm.text_arrays import row_chunks
+from canasta.session import materialize
 
 KINDS = ("assign", "access", "hex", "guess")
 LEAST_GUESSES = 8.0  # log10, from which on a value counts as a secret
-RANKED_WORDS = 30_000  # words that a guesser would try, the most frequent ones
+RANKED_WORDS = 30_000  # words that a guesser would try, at most
 WORD_LETTERS = (3, 24)
 
 # Patterns of known secrets; letters count in either case in the first only.
@@ -144,10 +145,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_ranks(documents: DataFrame, n: int = RANKED_WORDS) -> dict[str, int]:
-    """The ``n`` most frequent words of all texts and their places, from 1;
-    ties by word. Values in credential contexts are not counted."""
-    counts = documents.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"]: place for place, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(n).collect(), 1)}
+    """The most frequent words of all texts and their places, from 1; ties by
+    word. Values in credential contexts are not counted.
+
+    Words of similar frequency are taken together, as long as there are no
+    more than ``n``, so no more than these reach the driver."""
+    counts = materialize(documents.select("text").mapInArrow(_word_counts, "word string, n long")
+                         .groupBy("word").agg(F.sum("n").alias("n"))
+                         .withColumn("frequency", F.floor(8 * F.log2("n")).cast("int")), "word-counts")
+    least, taken = None, 0
+    for row in counts.groupBy("frequency").count().orderBy(F.desc("frequency")).collect():  # at most 8 for each doubling
+        taken += row["count"]
+        if taken > n:
+            break
+        least = row["frequency"]
+    if least is None:
+        return {}
+    frequent = counts.where(F.col("frequency") >= least).select("word", "n").collect()
+    return {r["word"]: place for place, r in enumerate(sorted(frequent, key=lambda r: (-r["n"], r["word"])), 1)}
 
 
 def text_secrets(text: str, ranks: dict[str, int]) -> list[tuple[int, int, str]]:
