@@ -13,6 +13,7 @@ and pieces find their places by their number among those of their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -87,25 +88,26 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[Pl
 
 
 def text_encoder(folder: str) -> Callable[[str], list[int]]:
-    """Function from a text to its token ids. Texts with very long white
-    space overrun the fast encoder's stack and go to a slower one."""
+    """Function from a text to its token ids; names of the tokenizer's
+    special tokens count as these tokens. Texts with very long white space
+    overrun the fast encoder's stack and go to a slower one."""
     import tiktoken
     from tokenizers import Tokenizer
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     @cache
     def slow() -> Tokenizer:
-        tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        tokenizer.encode_special_tokens = True  # their names in a text are text
-        return tokenizer
+        return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
     def encode(text: str) -> list[int]:
         if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
             return slow().encode(text, add_special_tokens=False).ids
-        return fast.encode_ordinary(text)
+        return fast.encode(text, allowed_special="all")
 
     return encode
 

@@ -36,7 +36,6 @@ def test_pieces_make_up_the_tokenized_texts(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [(i, prose(i, 5 + 40 * i)) for i in range(30)] + [(70, "<|endoftext|> it's 12  a\n\n b"),
                                                              (71, "a <|endoftext|>" + " " * 1_200_000 + "b")] + ODD
     frame = documents(spark, texts)
