@@ -44,9 +44,13 @@ def category_volumes(per_product: DataFrame, names: DataFrame) -> DataFrame:
 
 def snapshot_document(sizes: DataFrame, units: DataFrame, names: DataFrame, n: int = 10) -> DataFrame:
     """One row with the five sections of the result document."""
-    spark = sizes.sparkSession
-    per_day, per_customer, per_product = shared_counts(sizes, units)
+    return document_from_counts(*shared_counts(sizes, units), names, n)
+
 
+def document_from_counts(per_day: DataFrame, per_customer: DataFrame, per_product: DataFrame, names: DataFrame,
+                         n: int = 10) -> DataFrame:
+    """The result document from written counts, as shared_counts() returns them."""
+    spark = per_day.sparkSession
     kpis = per_day.agg(F.struct(F.coalesce(F.sum("u"), F.lit(0)).cast("long").alias("total_unidades_vendidas"),
                                F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("total_transacciones"))
                       ).scalar()

@@ -93,8 +93,12 @@ def top_products(units: DataFrame, names: DataFrame, n: int = 10,
     The ranking is a distributed top-k (TakeOrderedAndProject); labels are
     built for the ``n`` winners only. With ``links``, units are counted
     after the join to the raw bridge rows instead (see joined_unit_rows)."""
-    counted = joined_unit_rows(units, links) if links is not None else units
-    top = product_units(counted).orderBy(F.desc("unidades"), "product_id").limit(n)
+    return labelled_top_products(product_units(joined_unit_rows(units, links) if links is not None else units), names, n)
+
+
+def labelled_top_products(per_product: DataFrame, names: DataFrame, n: int = 10) -> DataFrame:
+    """The same ranking from units per product (product_id, unidades)."""
+    top = per_product.select("product_id", "unidades").orderBy(F.desc("unidades"), "product_id").limit(n)
     labelled = top.join(product_labels(top, names), "product_id", "left")
     w = Window.orderBy(F.desc("unidades"), "product_id")
     return labelled.select(
@@ -107,8 +111,13 @@ def top_customers(sizes: DataFrame, units: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` customers by baskets, ties by smaller id, with units and
     distinct products. Distinct products are counted for the winners only,
     which are written first, since two steps read them."""
-    per_customer = sizes.groupBy("customer_id").agg(
-        F.count("*").alias("transacciones"), F.sum("units").alias("unidades"))
+    return labelled_top_customers(sizes.groupBy("customer_id").agg(
+        F.count("*").alias("transacciones"), F.sum("units").alias("unidades")), units, n)
+
+
+def labelled_top_customers(per_customer: DataFrame, units: DataFrame, n: int = 10) -> DataFrame:
+    """The same ranking from baskets and units per customer; ``units`` may be
+    any rows that hold each product a customer has bought."""
     top = materialize(per_customer.orderBy(F.desc("transacciones"), "customer_id").limit(n), "top-customers")
     distinct_products = (units.join(top.select("customer_id"), "customer_id", "left_semi")
                          .groupBy("customer_id")

@@ -1,13 +1,17 @@
 """Write jobs: stable basket ids, quarantine, catalogue cleaning and the
 result document round trip."""
 
+import datetime as dt
+import io
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from canasta.plans import jobs, reports
 from canasta.sources import blobs, sinks, store_files
+from canasta.streaming.batch_tables import BatchTables
 from tests.fixtures import NINE_BASKETS, write_tables
 
 # Lines made up for the test, with each kind of defect the loader rejects.
@@ -105,28 +109,42 @@ def test_reports_from_loaded_tables_match_raw(spark, dirty, tmp_path):
     assert "PartitionFilters: [isnotnull(store_id" in plan and "103" in plan
 
 
-def test_new_archives_reach_the_result_document(spark, tmp_path):
-    """Made-up archives: one with a store file and a rejected line, one that does not open."""
-    import datetime as dt
-    import io
-    import zipfile
-
-    root = write_tables(spark, str(tmp_path / "tables"), NINE_BASKETS)
+def archive(*lines):
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        archive.writestr("new/102_Tran.csv", "2013-06-30|102|77|5 5\r\nbad|102|77|5\r\n")
-    good = buffer.getvalue()
-    rows = [(n, dt.datetime(2013, 7, 1), len(c), bytearray(c)) for n, c in (("a.zip", good), ("b.zip", good[:30]))]
-    spark.createDataFrame(rows, "path string, modified_at timestamp, length bigint, content binary").write.parquet(
-        f"{root}/landing_archives.parquet")
+    with zipfile.ZipFile(buffer, "w") as made:
+        made.writestr("new/102_Tran.csv", "".join(f"{line}\r\n" for line in lines))
+    return buffer.getvalue()
+
+
+def deliver_archives(spark, root, contents):
+    rows = [(n, dt.datetime(2013, 7, 1), len(c), bytearray(c)) for n, c in contents.items()]
+    spark.createDataFrame(rows, "path string, modified_at timestamp, length bigint, content binary").write.mode(
+        "append").parquet(f"{root}/landing_archives.parquet")
+
+
+def test_new_archives_reach_the_result_document_once(spark, tmp_path):
+    """Made-up archives: one with a store file and a rejected line, one that does not open, and a later one."""
+    root, out = write_tables(spark, str(tmp_path / "tables"), NINE_BASKETS), str(tmp_path / "out")
+    good = archive("2013-06-30|102|77|5 5", "bad|102|77|5")
+    deliver_archives(spark, root, {"a.zip": good, "b.zip": good[:30]})
     before = jobs.write_snapshot(spark, root).first()
-    for run in ("first", "again"):
-        after = jobs.incorporate_new_data(spark, root, str(tmp_path / run)).first()
+    tables = BatchTables(spark, out, jobs.NEW_DATA_TABLES)
+    for _ in range(2):
+        after = jobs.incorporate_new_data(spark, root, out).first()
         assert after.kpis.total_transacciones == before.kpis.total_transacciones + 1
         assert after.kpis.total_unidades_vendidas == before.kpis.total_unidades_vendidas + 2
         assert after.linea_tiempo_dias[-1] == ("2013-06-30", 1)
-        assert spark.read.parquet(str(tmp_path / run / "unreadable")).first().path == "b.zip"
-        assert spark.read.parquet(str(tmp_path / run / "rejects")).count() == 1
+        assert tables.read("unreadable").first().path == "b.zip"
+        assert tables.read("rejects").count() == 1
+        assert tables.next_batch() == 2  # the rerun appends no batch
+        # From now on there is no store line to read.
+        root = write_tables(spark, str(tmp_path / f"later{_}"), [])
+        deliver_archives(spark, root, {"a.zip": good, "b.zip": good[:30]})
+    deliver_archives(spark, root, {"c.zip": archive("2013-06-30|102|78|5")})
+    last = jobs.incorporate_new_data(spark, root, out).first()
+    assert last.kpis == (after.kpis.total_unidades_vendidas + 1, after.kpis.total_transacciones + 1)
+    assert last.linea_tiempo_dias[-1] == ("2013-06-30", 2)
+    assert tables.read("baskets").count() == last.kpis.total_transacciones
 
 
 def test_blobs_are_routed_by_kind(spark, sf001, tmp_path):
