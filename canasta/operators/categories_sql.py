@@ -105,3 +105,21 @@ SELECT DISTINCT l.product_id, l.category_id,
 FROM product_category_links l JOIN category_catalog c ON l.category_id = c.category_id
 WHERE l.product_id IS NOT NULL
 """
+
+SUGGEST_CATEGORIES_SQL = BASKETS_CTE + r""", missing AS (
+  SELECT DISTINCT transaction_id, product_id FROM units WHERE product_id NOT IN (SELECT product_id FROM names)
+), found AS (
+  SELECT transaction_id, category_name, count(*) AS n FROM units JOIN names USING (product_id) GROUP BY 1, 2
+), common AS (
+  SELECT product_id, category_name, CAST(sum(n) AS HUGEINT) AS comunes FROM missing JOIN found USING (transaction_id) GROUP BY 1, 2
+), shares AS (SELECT category_name, CAST(sum(n) AS HUGEINT) AS n, (SELECT CAST(sum(n) AS HUGEINT) FROM found) AS total FROM found GROUP BY 1),
+excess AS (
+  SELECT *, sum(comunes) OVER (PARTITION BY product_id) AS seen FROM common JOIN shares USING (category_name)
+), best AS (
+  SELECT * FROM excess WHERE comunes * total > seen * n
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY comunes * total - seen * n DESC, comunes DESC, category_name) = 1
+)
+SELECT m.product_id, m.transacciones, b.category_name, CAST(b.comunes AS BIGINT) AS comunes,
+       CAST(b.seen AS DOUBLE) * b.n / b.total AS esperadas
+FROM (SELECT product_id, count(*) AS transacciones FROM missing GROUP BY 1) m LEFT JOIN best b USING (product_id)
+"""

@@ -16,7 +16,7 @@ from canasta.operators import approximate as approx
 from canasta.operators import categories as cat
 from canasta.operators import customers as cust
 from canasta.operators import distribution as dist
-from canasta.operators import evaluation, mining, models
+from canasta.operators import evaluation, forecast, mining, models
 from canasta.operators import quality as qual
 from canasta.operators import snapshot
 from canasta.operators import summary as summ
@@ -454,3 +454,15 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     rule (bad_date, null_store, null_customer)."""
     rejects = store_files.rejected_lines(_t(spark, root).lines())
     return rejects.drop("transaction_id")
+
+
+def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
+    """A category for each sold product that has none."""
+    t = BasketTables(spark, root)
+    return cat.suggest_categories(t.units(), t.product_names())
+
+
+def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Units that each store will sell of each product in the next four weeks."""
+    t = BasketTables(spark, root)
+    return forecast.forecast_product_demand(t.sizes(), t.units())

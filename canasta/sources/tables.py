@@ -23,6 +23,7 @@ class BasketTables:
     LINKS = "product_category_links"
     ARCHIVES = "landing_archives"
     BLOBS = "cloud_blobs"
+    LANDINGS = "file_landings"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -58,6 +59,9 @@ class BasketTables:
     def blobs(self) -> DataFrame:
         return self.spark.read.parquet(self.path(self.BLOBS))
 
+    def landings(self) -> DataFrame:
+        return self.spark.read.parquet(self.path(self.LANDINGS))
+
 
 class LoadedTables(BasketTables):
     """The same accessors over tables already written by the load jobs:

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["basket_lines", "category_catalog", "product_category_links",
-          "landing_archives", "cloud_blobs"]
+          "landing_archives", "cloud_blobs", "file_landings"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import os
 import zipfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +164,19 @@ def test_merging_the_same_blobs_again_changes_nothing(spark, sf001, tmp_path):
     twice = jobs.upsert_cloud_units(spark, sf001, str(tmp_path / "two"), current=str(tmp_path / "one"))
     assert once.count() > 0
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_senders_of_files_that_landed_again(spark, sf001, tmp_path):
+    files = jobs.reland_audit(spark, sf001, str(tmp_path / "audit")).where("landings > 1").collect()
+    want = Counter(sender for r in files for sender in r.senders)
+    assert want and {r.sender: r.files for r in spark.read.parquet(str(tmp_path / "audit/senders")).collect()} == want
+
+
+def test_forecast_beats_repeating_the_last_period(spark, sf001, dirty):
+    rows = reports.forecast_product_demand(spark, sf001).collect()
+    assert all(r.prevision_prueba >= 0 and r.prevision >= 0 for r in rows)
+    error, naive = (sum(abs(r[c] - r.unidades_recientes) for r in rows) for c in ("prevision_prueba", "unidades_previas"))
+    assert error < naive
+    units = reports.kpis(spark, dirty).first().total_unidades
+    few = reports.forecast_product_demand(spark, dirty).collect()  # five weeks of baskets
+    assert 0 < sum(r.unidades_recientes + r.unidades_previas for r in few) == units
