@@ -65,9 +65,3 @@ SNAPSHOT_TEXT_DDL = (
     "categorias_rentables:array<struct<categoria:string,volumen:string>>, "
     "linea_tiempo_dias:array<struct<fecha:string,transacciones:string>>>"
 )
-
-# An exploded unit row in a JSON blob, every field read as text.
-ITEM_TEXT_DDL = (
-    "struct<transaction_id:string,date:string,store_id:string,"
-    "customer_id:string,product_id:string>"
-)

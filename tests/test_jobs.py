@@ -161,9 +161,27 @@ def test_blobs_are_routed_by_kind(spark, sf001, tmp_path):
 
 def test_merging_the_same_blobs_again_changes_nothing(spark, sf001, tmp_path):
     once = jobs.upsert_cloud_units(spark, sf001, str(tmp_path / "one"))
-    twice = jobs.upsert_cloud_units(spark, sf001, str(tmp_path / "two"), current=str(tmp_path / "one"))
-    assert once.count() > 0
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    before, files = sorted(map(tuple, once.collect())), once.inputFiles()
+    twice = jobs.upsert_cloud_units(spark, sf001, str(tmp_path / "one"))
+    assert before and before == sorted(map(tuple, twice.collect()))
+    assert sorted(files) == sorted(twice.inputFiles())
+
+
+def test_a_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    def units(version, *transactions):
+        return spark.createDataFrame([(t, dt.date(2013, 1, 1), 102, 1, p, f"b{version}", dt.datetime(2013, 7, version), p)
+                                      for t in transactions for p in range(version)], blobs.UNIT_SCHEMA)
+
+    table = blobs.UnitTable(spark, str(tmp_path / "units"))
+    assert table.read().count() == 0
+    table.merge(units(3, *[f"t{i}" for i in range(200)]))
+    before = set(table.read().inputFiles())
+    assert len(table.merge(units(4, "t7", "new"))) <= 2
+    after = set(table.read().inputFiles())
+    assert len(before - after) <= 2 and len(before & after) >= len(before) - 2
+    assert table.merge(units(2, "t8")) == []  # older than what is stored
+    counts = {r.transaction_id: r["count"] for r in table.read().groupBy("transaction_id").count().collect()}
+    assert counts == {f"t{i}": 3 for i in range(200)} | {"t7": 4, "new": 4}
 
 
 def test_senders_of_files_that_landed_again(spark, sf001, tmp_path):
