@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from canasta.session import materialize
 
-CELLS = 30  # of a part: a multiple of three, and each is a bit of a long
-PART = 6  # digests of a text in a part, on average at most
+CELLS = 15  # of a part: a multiple of three, and each is a bit of a long
+PART = 3  # digests of a text in a part, on average at most
 GROWTH_BITS = 2  # a part that could not be resolved is dealt into 2^GROWTH_BITS parts
 KEY_BITS = 32
 ONE = 1 << 50  # part of each digest, so that a cell's sum also counts
@@ -83,8 +83,8 @@ def _parts(values: Column, level: Column) -> Column:
 
 
 def peeled(cells: Column) -> Column:
-    """Peel a part: a struct of ``cells`` (what could not be resolved),
-    ``found`` (its digests with their signs) and ``more`` (false at the end)."""
+    """Peel a part: a struct of ``cells`` (what could not be resolved) and
+    ``found`` (its digests with their signs)."""
     def single(c: Column) -> Column:
         return (F.shiftright(F.abs(c), 50) == 1) & (F.abs(c) == _digest(F.shiftright(F.abs(c) - ONE, 12)))
 
@@ -97,49 +97,76 @@ def peeled(cells: Column) -> Column:
         return F.when(state["more"], _bound(pure, take)).otherwise(state)
 
     start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(True).alias("more"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step)
+    # A cell can look like one digest by chance; what was taken out wrongly comes back with the other sign.
+    kept = lambda found: F.filter(found, lambda d: ~F.array_contains(found, -d))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step, lambda state: F.struct(
+        state["cells"].alias("cells"), kept(state["found"]).alias("found")))
 
 
-def difference(a: Column, b: Column) -> Column:
-    """Digests that only one of two lists has, negative if it is the second.
+def table(values: Column) -> Column:
+    """The table of a text's digests: a struct of ``digests``, ``level`` and
+    ``parts`` (lists of cells)."""
+    level = _level(F.size(values))
+    return F.struct(values.alias("digests"), level.alias("level"), F.transform(_parts(values, level), _part).alias("parts"))
 
-    The lists' tables have the size that the longer one needs. Parts that
-    stay unresolved are dealt into more parts, at last one for each key, so
-    none is left."""
-    level = F.greatest(_level(F.size(a)), _level(F.size(b)))
-    # Adding the second list's digests with a minus sign subtracts its table.
-    both = F.concat(a, F.transform(b, lambda d: -d))
 
-    def attempt(state: Column, bit: Column) -> Column:
-        tried = F.transform(state["parts"], lambda p: F.struct(p.alias("part"), peeled(_part(p)).alias("r")))
-        solved = lambda t: F.forall(t["r"]["cells"], lambda c: c == 0)
+def _resized(t: Column, level: Column) -> Column:
+    return F.when(t["level"] == level, t["parts"]).otherwise(F.transform(_parts(t["digests"], level), _part))
+
 
-        def sort_out(tried: Column) -> Column:
-            rest = F.transform(F.filter(tried, lambda t: ~solved(t)), lambda t: t["part"])
+def _solved(tried: Column) -> Column:
+    return F.forall(tried["cells"], lambda c: c == 0)
+
+
+def _retried(both: Column, level: Column, failed: Column) -> Column:
+    """Digests of the parts where ``failed`` is true, each part dealt into more
+    until all are resolved, at last one for each key."""
+    def attempt(state: Column, bit: Column) -> Column:
+        def smaller(rest: Column) -> Column:
             for k in range(GROWTH_BITS):
                 rest = _halved(rest, bit + k)
-            return F.struct(rest.alias("parts"), F.concat(state["found"], F.flatten(F.transform(
-                F.filter(tried, solved), lambda t: t["r"]["found"]))).alias("found"))
-        return F.when(F.size(state["parts"]) == 0, state).otherwise(_bound(tried, sort_out))
+            return F.transform(rest, lambda p: F.struct(p.alias("part"), peeled(_part(p)).alias("r")))
 
-    start = F.struct(_parts(both, level).alias("parts"), F.array().cast("array<bigint>").alias("found"))
+        sort_out = lambda tried: F.struct(
+            F.transform(F.filter(tried, lambda t: ~_solved(t["r"])), lambda t: t["part"]).alias("parts"),
+            F.concat(state["found"], F.flatten(F.transform(
+                F.filter(tried, lambda t: _solved(t["r"])), lambda t: t["r"]["found"]))).alias("found"))
+        return F.when(F.size(state["parts"]) == 0, state).otherwise(_bound(smaller(state["parts"]), sort_out))
+
+    rest = F.transform(F.filter(F.arrays_zip(_parts(both, level).alias("part"), failed.alias("failed")),
+                                lambda p: p["failed"]), lambda p: p["part"])
+    start = F.struct(rest.alias("parts"), F.array().cast("array<bigint>").alias("found"))
     # Bits past the key's are zero for all.
     return F.aggregate(F.sequence(level, F.lit(KEY_BITS + GROWTH_BITS), F.lit(GROWTH_BITS)), start, attempt)["found"]
 
 
-def fingerprint(values: Column) -> Column:
-    """The table of a text's digests as a string: level, number of digests,
-    then each cell in hex."""
-    level = _level(F.size(values))
-    cells = F.transform(F.flatten(F.transform(_parts(values, level), _part)), lambda c: F.when(
-        c == 0, "").otherwise(F.lower(F.hex(c))))
-    return F.concat_ws(":", level.cast("string"), F.size(values).cast("string"), F.array_join(cells, ","))
+def difference(a: Column, b: Column) -> Column:
+    """Digests that only one of two tables has, negative if it is the second.
+
+    The smaller table is made again in the size of the larger one, then they
+    are subtracted. Parts that stay unresolved are retried in larger tables,
+    so no digest is left out."""
+    level = F.greatest(a["level"], b["level"])
+    cells = F.zip_with(_resized(a, level), _resized(b, level), lambda x, y: F.zip_with(x, y, lambda c, d: c - d))
+    both = F.concat(a["digests"], F.transform(b["digests"], lambda d: -d))
+
+    def sort_out(tried: Column) -> Column:
+        found = F.flatten(F.transform(F.filter(tried, _solved), lambda t: t["found"]))
+        return F.when(F.forall(tried, _solved), found).otherwise(
+            F.concat(found, _retried(both, level, F.transform(tried, lambda t: ~_solved(t)))))
+    return _bound(F.transform(cells, peeled), sort_out)
+
+
+def fingerprint(t: Column) -> Column:
+    """A table as a string: level, number of digests, then each cell in hex."""
+    cells = F.transform(F.flatten(t["parts"]), lambda c: F.when(c == 0, "").otherwise(F.lower(F.hex(c))))
+    return F.concat_ws(":", t["level"].cast("string"), F.size(t["digests"]).cast("string"), F.array_join(cells, ","))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common digests among all of two lists, 0 to 1."""
-    total = F.size(a) + F.size(b)
-    return F.when(a == b, 1.0).otherwise(
+    """Share of common digests among all of two tables, 0 to 1."""
+    total = F.size(a["digests"]) + F.size(b["digests"])
+    return F.when(a["digests"] == b["digests"], 1.0).otherwise(
         _bound(F.size(difference(a, b)), lambda differ: (total - differ) / (total + differ))).cast("double")
 
 
@@ -148,14 +175,14 @@ def changed_paragraphs(versions: DataFrame) -> DataFrame:
 
     Takes id, old and new (null: empty); returns id, removed and added, as
     digests() gives them."""
-    pairs = versions.select("id", *(digests(F.coalesce(c, F.lit(""))).alias(c) for c in ("old", "new")))
+    pairs = versions.select("id", *(table(digests(F.coalesce(c, F.lit("")))).alias(c) for c in ("old", "new")))
     found = pairs.select("id", difference(F.col("old"), F.col("new")).alias("found"))
     return found.select("id", F.filter("found", lambda d: d > 0).alias("removed"),
                         F.transform(F.filter("found", lambda d: d < 0), lambda d: -d).alias("added"))
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """Add the digests of each text, and text and digests of the document
+    """Add the table of each text, and text and table of the document
     with the next smaller doc_id (for the smallest: the largest).
 
     Documents are dealt into ranges of doc_id; the first one of a range is
@@ -183,9 +210,9 @@ def with_next_text(documents: DataFrame) -> DataFrame:
         "t.doc_id", "t.text", F.col("to").alias("range"), F.lit(True).alias("guest"))
     dealt = rows.withColumn("guest", F.lit(False)).unionByName(extra).repartition("range")
     order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"), F.desc(F.xxhash64("text")))
-    digested = dealt.withColumn("digests", digests(F.col("text")))
-    return digested.withColumn("next", F.lead(F.struct("text", "digests")).over(order)).where("not guest").select(
-        "doc_id", "text", "digests", F.col("next.text").alias("next_text"), F.col("next.digests").alias("next_digests"))
+    tabled = dealt.withColumn("digests", digests(F.col("text"))).withColumn("table", table(F.col("digests"))).drop("digests")
+    return tabled.withColumn("next", F.lead(F.struct("text", "table")).over(order)).where("not guest").select(
+        "doc_id", "text", "table", F.col("next.text").alias("next_text"), F.col("next.table").alias("next_table"))
 
 
 def fingerprint_versions(documents: DataFrame) -> DataFrame:
@@ -199,9 +226,9 @@ def fingerprint_versions(documents: DataFrame) -> DataFrame:
     third = F.floor(length / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), length - third), F.substring(F.col("next_text"), F.lit(1), third))
     rows = with_next_text(documents).withColumn("edited", edited).withColumn(
-        "edited_digests", digests(F.col("edited")))
+        "edited_digests", digests(F.col("edited"))).withColumn("edited_table", table(F.col("edited_digests")))
     return rows.select(
         "doc_id", length.cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-        fingerprint(F.col("digests")).alias("fingerprint"), fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
-        likeness(F.col("digests"), F.col("edited_digests")).alias("near_edited"),
-        likeness(F.col("digests"), F.col("next_digests")).alias("near_next"))
+        fingerprint(F.col("table")).alias("fingerprint"), fingerprint(F.col("edited_table")).alias("edited_fingerprint"),
+        likeness(F.col("table"), F.col("edited_table")).alias("near_edited"),
+        likeness(F.col("table"), F.col("next_table")).alias("near_next"))

@@ -4,6 +4,8 @@ import re
 import time
 from collections import defaultdict
 
+import pytest
+
 from canasta.llm.contamination import find_contamination, proximity_matches, without_contaminated
 from canasta.llm.fingerprints import changed_paragraphs, fingerprint_versions
 from canasta.llm.main_text import extract_main_text, main_text
@@ -55,11 +57,17 @@ def test_fingerprints_of_edited_versions(spark):
     texts += [r for r in ODD if r[0] not in (None, 904)]
     rows = {r.doc_id: r for r in fingerprint_versions(documents(spark, texts)).collect()}
     order = sorted(((i, t or "") for i, t in texts), reverse=True)
+    paragraphs = lambda t: {p.strip(" ") for p in re.split(r"[\n.!?,;:|]+", t)} - {""}
+
+    def common(a, b):
+        a, b = paragraphs(a), paragraphs(b)
+        return 1.0 if a == b else len(a & b) / len(a | b)
+
     for (i, text), (_, after) in zip(order, order[1:] + order[:1]):
         third = len(text) // 3
         version = text[:len(text) - third] + after[:third]
         assert (rows[i].n_chars, rows[i].edited_sha256) == (len(text), hashlib.sha256(version.encode()).hexdigest())
-        assert 0 <= rows[i].near_next <= 1 and 0 <= rows[i].near_edited <= 1
+        assert rows[i].near_next == pytest.approx(common(text, after)) and rows[i].near_edited == pytest.approx(common(text, version))
     assert rows[80].fingerprint == rows[81].fingerprint and rows[81].near_next == 1
     assert all(rows[i].near_edited > rows[i].near_next for i in range(1, 20))
     frame = documents(spark, ODD)
