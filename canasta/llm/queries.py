@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from canasta.llm import (contamination, fill_in_middle, filter_audit, fingerprints, language, language_model, main_text,
                          near_duplicates, packing, repeated_passages, secret_scan, sharding, warc_bundles)
+from canasta.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,8 +42,10 @@ def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Move documents from shards by source to 40 shards of equal bytes."""
-    return sharding.shard_documents(_table(spark, tables_dir, "documents")).select(
+    """Move documents from shards by source to 40 shards of equal bytes, and read the new files back."""
+    documents = _table(spark, tables_dir, "documents").select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return sharding.rewrite_shards(documents, scratch_path(spark, "shards"), ["_file", "_row"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 

@@ -10,15 +10,21 @@ the small documents at its stretches' ends.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canasta.llm.numbering import numbered
 from canasta.session import materialize
 
 ROW_BYTES = 16  # what a document takes besides its text
+ROWS_PER_FILE = 100_000  # of a shard that is written again
 
 
 def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -101,26 +107,50 @@ def reshard(rows: DataFrame, n_shards: int, order: list[str]) -> DataFrame:
     return numbered(materialize(placed, "placed"), ["shard"], order, "slot")
 
 
-def write_changed_shards(documents: DataFrame, placed: DataFrame, folder: str) -> list[int]:
+def write_changed_shards(documents: DataFrame, placed: DataFrame, folder: str, key: Sequence[str] = ("doc_id",)) -> list[int]:
     """Write the shards that gain or lose documents, as shard=N folders of
     a new ``folder``, and return the shards whose files can stay as they are.
 
-    ``placed`` has doc_id, old_shard and shard of each document."""
+    ``placed`` has the key, old_shard, shard and slot of each document. The
+    key's columns tell all rows apart; they may be null. Columns of
+    ``documents`` called shard or slot are replaced."""
     moved = placed.where("shard <> old_shard")
     changed = {r[0] for r in moved.select("shard").union(moved.select("old_shard")).distinct().collect()}
-    where = placed.where(F.col("shard").isin(*changed)).select("doc_id", "shard", "slot")
-    documents.join(where, "doc_id").write.partitionBy("shard").parquet(folder)
+    where = placed.where(F.col("shard").isin(*changed)).select(*[F.col(c).alias(f"_at_{c}") for c in key], "shard", "slot")
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in key))
+    rows = documents.drop("shard", "slot").join(where, same).drop(*[f"_at_{c}" for c in key])
+    rows.repartition("shard", F.floor(F.col("slot") / ROWS_PER_FILE)).write.partitionBy("shard").parquet(folder)
     return sorted({r[0] for r in placed.select("shard").distinct().collect()} - changed)
 
 
-def shard_documents(documents: DataFrame, n_shards: int = 40, old_shards: int = 32) -> DataFrame:
+def _described(documents: DataFrame, old_shards: int, others: Sequence[str]) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return documents.select(
+        "doc_id", (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.pmod(F.crc32(F.coalesce("source", F.lit(""))), F.lit(old_shards)).cast("int").alias("old_shard"), *others)
+
+
+def shard_documents(documents: DataFrame, n_shards: int = 40, old_shards: int = 32, key: Sequence[str] = ()) -> DataFrame:
     """Spread documents now sharded by source over ``n_shards`` equal shards.
 
     Takes doc_id, text and source (null: a source of its own). Returns
-    doc_id, size (UTF-8 bytes and ROW_BYTES), text_crc32, old_shard, shard
-    and slot; a null text has no bytes."""
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select(
-        "doc_id", (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.pmod(F.crc32(F.coalesce("source", F.lit(""))), F.lit(old_shards)).cast("int").alias("old_shard"))
-    return reshard(materialize(rows, "documents"), n_shards, ["doc_id", "text_crc32"])
+    doc_id, size (UTF-8 bytes and ROW_BYTES), text_crc32, old_shard, the
+    columns of ``key``, shard and slot; a null text has no bytes."""
+    rows = _described(documents, old_shards, key)
+    return reshard(materialize(rows, "documents"), n_shards, [*(key or ("doc_id", "text_crc32"))])
+
+
+def rewrite_shards(documents: DataFrame, folder: str, key: Sequence[str], n_shards: int = 40, old_shards: int = 32) -> DataFrame:
+    """Spread documents over equal shards, write the changed ones into a new
+    ``folder`` and return what shard_documents() does, for these shards as
+    read back from the files.
+
+    The columns of ``key`` tell all rows apart, ids that are null or repeat
+    included: for a table in files, their ``_metadata`` (path and row index)."""
+    placed = materialize(shard_documents(documents, n_shards, old_shards, key), "placed-documents")
+    kept = write_changed_shards(documents, placed, folder, key)
+    fields = [f for f in documents.schema if f.name not in ("shard", "slot")]
+    written = documents.sparkSession.read.schema(T.StructType(
+        [*fields, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])).parquet(folder)
+    return _described(written, old_shards, [*key, "shard", "slot"]).unionByName(
+        placed.where(F.col("shard").isin(*kept)))

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from canasta.llm.packing import CAPACITY, END_ID, pack_documents, plan_sequences, token_pieces, token_sequences
-from canasta.llm.sharding import cheapest_flow, equal_capacities, shard_documents, write_changed_shards
+from canasta.llm.sharding import cheapest_flow, equal_capacities, rewrite_shards, shard_documents, write_changed_shards
 from canasta.session import materialize, scratch_path
 from tests.llm.common import ODD, documents, prose
 
@@ -90,3 +91,19 @@ def test_only_changed_shards_are_written(spark):
     assert write_changed_shards(frame, materialize(placed, "placed"), folder) == [0, 1]
     written = spark.read.parquet(folder)
     assert {r.shard: r["count"] for r in written.groupBy("shard").count().collect()} == {2: 7, 3: 3}
+
+
+def test_rewritten_shards_hold_every_row_once(spark):
+    texts = [(i, "y " * (10 * (i % 90))) for i in range(300)] + [(None, "no id"), (None, "no id"), (None, None), (7, "other text")] + ODD
+    table = materialize(documents(spark, texts).withColumn("slot", F.lit("clash")), "texts").select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    folder = scratch_path(spark, "shards")
+    rows = rewrite_shards(table, folder, ["file", "row"], n_shards=5, old_shards=3).collect()
+    assert Counter((r.doc_id, r.text_crc32) for r in rows) == Counter((i, zlib.crc32((t or "").encode())) for i, t in texts)
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r.shard].append(r.slot)
+    assert len(slots) == 5 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    written = spark.read.parquet(folder)
+    assert Counter((r.doc_id, r.text) for r in written.collect()) == Counter(texts)
+    assert rewrite_shards(table.limit(0), scratch_path(spark, "shards"), ["file", "row"]).count() == 0
