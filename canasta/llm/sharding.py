@@ -119,7 +119,8 @@ def write_changed_shards(documents: DataFrame, placed: DataFrame, folder: str, k
     where = placed.where(F.col("shard").isin(*changed)).select(*[F.col(c).alias(f"_at_{c}") for c in key], "shard", "slot")
     same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in key))
     rows = documents.drop("shard", "slot").join(where, same).drop(*[f"_at_{c}" for c in key])
-    rows.repartition("shard", F.floor(F.col("slot") / ROWS_PER_FILE)).write.partitionBy("shard").parquet(folder)
+    rows.repartition("shard", F.floor(F.col("slot") / ROWS_PER_FILE)).write.partitionBy("shard").parquet(
+        folder, compression="zstd")
     return sorted({r[0] for r in placed.select("shard").distinct().collect()} - changed)
 
 
