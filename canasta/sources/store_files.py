@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canasta.functions.cleaning import integer_field, parse_iso_date, product_ids
+from canasta.session import materialize
 from canasta.sources.schemas import BASKET_LINES_SCHEMA
 
 LINE_FILE = "_line_file"
@@ -42,30 +43,49 @@ def read_basket_lines(spark: SparkSession, path: str,
 def read_store_csv(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """Read raw `<store>_Tran.csv` files: pipe-separated, no header, CRLF or LF.
 
-    Each file is read whole so every line keeps its line number, which
-    gives identical lines distinct, rerun-stable ids. One file is one
-    task, so a file must stay under 2 GB; scale comes from many files.
-    ``source_file`` is the path relative to ``relative_to`` when given.
+    Every line keeps its number in the file, which gives identical lines
+    distinct, rerun-stable ids. A file of any size is read by many tasks:
+    see number_lines(). ``source_file`` is the path relative to
+    ``relative_to`` when given.
     """
-    files = (spark.read
-             .text(path, wholetext=True, pathGlobFilter="*_Tran.csv", recursiveFileLookup=True)
-             .select(F.col("value"), F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_modification_time").alias("delivered_at")))
-    return lines_from_text(files, relative_to)
+    lines = (spark.read
+             .text(path, lineSep="\n", pathGlobFilter="*_Tran.csv", recursiveFileLookup=True)
+             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_modification_time").alias("delivered_at"),
+                     F.col("_metadata.file_block_start").alias("_block")))
+    return _fields_of_lines(number_lines(lines), relative_to)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``_block``, where the byte range that a line was read from
+    begins in its file_path, by ``pos``, the line's number in the file from 0.
+
+    Lines are written once, numbered in the order they were read in. The
+    lines of each byte range are then counted and the counts added up along
+    the file, so only one row for each range is sorted and the numbers do not
+    depend on where the ranges begin."""
+    read = materialize(lines.withColumn("_order", F.monotonically_increasing_id()), "store-lines")
+    ranges = read.groupBy("file_path", "_block").agg(F.count("*").alias("_lines"), F.min("_order").alias("_first"))
+    before = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("_block")) - F.col("_lines")
+    starts = ranges.select("file_path", "_block", (before - F.col("_first")).alias("_shift"))
+    return read.join(starts, ["file_path", "_block"]).withColumn("pos", F.col("_order") + F.col("_shift")).drop(
+        "_block", "_order", "_shift")
 
 
 def lines_from_text(files: DataFrame, relative_to: str | None = None) -> DataFrame:
     """Split whole-file text rows (value, file_path, delivered_at) into
     raw store lines with their line position."""
-    lines = files.select(
-        "file_path", "delivered_at",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+    return _fields_of_lines(files.select(
+        "file_path", "delivered_at", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line")), relative_to)
+
+
+def _fields_of_lines(lines: DataFrame, relative_to: str | None) -> DataFrame:
     lines = lines.select(
         "file_path", "delivered_at", "pos",
         F.regexp_replace("line", "\r$", "").alias("line"))
     lines = lines.where(F.length("line") > 0)
     fields = F.split(F.col("line"), r"\|", -1)
-    typed = lines.select(
+    return lines.select(
         source_file_expr(F.col("file_path"), relative_to).alias("source_file"),
         F.col("delivered_at"),
         F.nullif(F.get(fields, 0), F.lit("")).alias("date"),
@@ -75,7 +95,6 @@ def lines_from_text(files: DataFrame, relative_to: str | None = None) -> DataFra
         F.col("file_path").alias(LINE_FILE),
         F.col("pos").cast("long").alias(LINE_INDEX),
     )
-    return typed
 
 
 def source_file_expr(path: Column, relative_to: str | None) -> Column:
