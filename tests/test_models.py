@@ -142,3 +142,21 @@ def test_recommenders_against_plain_lists(spark, sf0001):
 def test_recommenders_without_later_purchases(spark, sf0001):
     rows = reports.evaluate_recommenders(spark, sf0001, cutoff=dt.date(2020, 1, 1)).collect()
     assert sorted(tuple(r) for r in rows) == [(m, 0, 0, None) for m in ("colaborativo", "popularidad", "reglas")]
+
+
+def test_best_products_equal_a_full_scan_and_skip_short_factors():
+    rng = np.random.default_rng(5)
+    users = rng.normal(size=(60, 8)) * rng.uniform(0, 2, size=(60, 1))
+    users[3] = 0
+    factors = rng.normal(size=(6000, 8)) * rng.pareto(1.5, size=(6000, 1))
+    factors = factors[np.argsort(-np.linalg.norm(factors, axis=1))]
+    bought = [np.sort(rng.choice(6000, size=k * 20, replace=False)) for k in range(60)]
+    scores, places, worked = models.best_products(users, bought, factors, np.linalg.norm(factors, axis=1), 10)
+    want = users @ factors.T
+    for row, items in enumerate(bought):
+        want[row, items] = -np.inf
+        assert not set(places[row]) & set(items)
+    assert np.allclose(np.sort(scores, 1), np.sort(want, 1)[:, -10:])
+    assert worked < 0.5 * want.size
+    few = models.best_products(users[:1], [np.array([0])], factors[:3], np.linalg.norm(factors[:3], axis=1), 10)
+    assert np.isfinite(few[0]).sum() == 2
