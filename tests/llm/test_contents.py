@@ -2,11 +2,11 @@ import base64
 import hashlib
 import re
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from canasta.llm.contamination import find_contamination, proximity_matches, without_contaminated
+from canasta.llm.contamination import build_index, find_contamination, proximity_matches, without_contaminated
 from canasta.llm.fingerprints import changed_paragraphs, fingerprint_versions
 from canasta.llm.main_text import extract_main_text, main_text
 from canasta.llm.warc_bundles import read_bundles, read_record, write_bundles
@@ -47,9 +47,26 @@ def test_contamination_equals_window_lookup(spark):
 
 
 def test_terms_near_each_other(spark):
-    frame = documents(spark, [(1, "alpha x beta y gamma"), (2, "alpha " + "x " * 50 + "beta gamma"), (3, "gamma alpha q beta")])
-    items = spark.createDataFrame([("i", "alpha beta gamma")], "item_id string, text string")
-    assert proximity_matches(frame, items, within=10).count() == 2
+    texts = [(1, "alpha x beta y gamma"), (2, "alpha " + "x " * 50 + "beta gamma"), (3, "gamma alpha q beta"), (4, "beta gamma"),
+             (5, "solo"), (6, "alpha " * 300 + "beta gamma"), (6, "alpha " * 300 + "beta gamma")]
+    texts += [(100 + i, prose(i, 60, 12)) for i in range(40)]
+    items = [("i", "alpha beta gamma alpha"), ("one", "solo solo"), ("none", "absent alpha"), ("p", prose(3, 8, 12)), ("q", prose(4, 8, 12))]
+    frame, tests = documents(spark, texts + ODD), spark.createDataFrame(items, "item_id string, text string")
+    counts = Counter(w for _, t in texts + ODD for w in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()))
+
+    def near(text, item, within):
+        terms = sorted(set(item.split()), key=lambda w: (counts[w], w))[:3]
+        w = text.split()
+        return any(set(terms) <= set(w[max(0, i - within):i + within + 1]) for i, x in enumerate(w) if x == terms[0])
+
+    want = {(i, name) for i, t in texts for name, item in items if near(t, item, 10)}
+    index = build_index(frame, tests)
+    ids = index.postings.select("doc", "doc_id").distinct()
+    found = [tuple(r) for r in proximity_matches(index, within=10).join(ids, "doc").select("doc_id", "item_id").collect()]
+    assert len(found) == len(set(found)) and set(found) == want and {(1, "i"), (3, "i"), (5, "one"), (6, "i")} <= want
+    assert (2, "i") not in want and 0 < sum(name in "pq" for _, name in want) < 80
+    listed = {(r.doc_id, name) for r in find_contamination(frame, tests).collect() for name in r.near_items}
+    assert listed == {(i, name) for i, t in texts for name, item in items if near(t, item, 20)}
 
 
 def test_fingerprints_of_edited_versions(spark):
