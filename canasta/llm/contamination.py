@@ -60,8 +60,10 @@ def build_index(documents: DataFrame, items: DataFrame) -> Index:
                         .select(F.xxhash64("item_id", "words").alias("item"), "item_id", "words"), "test-items")
     end = documents.sparkSession.range(1).select(F.lit("").alias("term"))
     terms = materialize(tests.select(F.explode("words").alias("term")).distinct().unionByName(end), "test-terms")
-    placed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"),
-                              F.posexplode(F.concat(words("text"), F.array(F.lit("")))).alias("position", "term"))
+    # The hash is taken before the words are spread, once a text and not once a word.
+    docs = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.concat(words("text"), F.array(F.lit(""))).alias("words"))
+    # No text is without a posting. With posexplode, Spark would test that first and split each text twice.
+    placed = docs.select("doc_id", "doc", F.posexplode_outer("words").alias("position", "term"))
     postings = materialize(placed.join(small(terms, BROADCAST_ROWS), "term"), "postings")
     return Index(postings, tests, materialize(postings.groupBy("term").agg(F.count("*").alias("n")), "term-counts"))
 
