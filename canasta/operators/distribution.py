@@ -57,6 +57,11 @@ def box_units_by_category(units: DataFrame, names: DataFrame, limit: int = 12) -
 
 def box_transactions_by_store(sizes: DataFrame) -> DataFrame:
     """Baskets per customer in each store, as box statistics per store."""
-    per_customer = sizes.groupBy("store_id", "customer_id").agg(F.count("*").alias("value"))
+    return box_customers_by_store(sizes.groupBy("store_id", "customer_id").agg(F.count("*").alias("value")))
+
+
+def box_customers_by_store(per_customer: DataFrame) -> DataFrame:
+    """Box statistics per store of a value that each customer has there:
+    (store_id, customer_id, value)."""
     histogram = per_customer.groupBy("store_id", "value").agg(F.count("*").alias("freq"))
     return box_stats(histogram, "store_id")

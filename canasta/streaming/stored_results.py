@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canasta.operators import summary
+from canasta.operators import distribution, summary
 from canasta.operators.snapshot import document_from_counts
 from canasta.session import materialize
 from canasta.sources.store_files import filter_stores
@@ -39,6 +39,13 @@ def daily_transactions(spark: SparkSession, out: str, stores: Iterable[int] | No
         F.sum("transacciones").alias("transacciones"))
 
 
+def box_transactions_by_store(spark: SparkSession, out: str, stores: Iterable[int] | None = None) -> DataFrame:
+    """Box statistics of baskets per customer in each store. Quartiles are
+    exact: late lines have raised their customers' counts."""
+    counts = filter_stores(stored_counts(spark, out, "store_customer"), stores)
+    return distribution.box_customers_by_store(counts.withColumnRenamed("transacciones", "value"))
+
+
 def result_document(spark: SparkSession, out: str, names: DataFrame) -> DataFrame:
     """The result document over all baskets counted so far."""
     per_day = stored_counts(spark, out, "store_day", "date").select(
