@@ -80,6 +80,17 @@ def test_rules_match_brute_force(spark, tmp_path):
         assert got[k] == pytest.approx(want[k])
 
 
+def test_itemsets_of_many_baskets_are_counted_whole(spark):
+    # Made-up sets: more than one block of packed rows, the last one not full.
+    rows = [(i, [p for p in range(1, 9) if i % (p + 1) == 0]) for i in range(40_001)]
+    sets = spark.createDataFrame([r for r in rows if r[1]], "transaction_id long, items array<long>").coalesce(2)
+    itemsets, transactions = mining.frequent_itemsets(sets, 0.05)
+    want = Counter(c for _, s in rows for k in range(1, len(s) + 1) for c in combinations(s, k))
+    assert transactions == sum(1 for _, s in rows if s)
+    assert {tuple(r["items"]): r.freq for r in itemsets.collect()} == {
+        c: n for c, n in want.items() if n >= 0.05 * transactions}
+
+
 def test_recommendations_from_rules_match_brute_force(spark, tmp_path):
     root = write_tables(spark, str(tmp_path), BASKETS)
     t = reports._t(spark, root)
@@ -105,3 +116,21 @@ def test_category_rules_use_named_sets(spark, tmp_path):
     root = write_tables(spark, str(tmp_path), BASKETS, cats, links)
     got = {(r.antecedent, r.consequent) for r in reports.category_association_rules(spark, root, 0.3, 0.5).collect()}
     assert ("A", "B") in got and all(c in {"A", "B", "C"} for _, c in got)
+
+
+def test_baskets_reach_any_number_of_categories(spark, tmp_path):
+    cats = [(i, f"C{i:03}") for i in range(130)]
+    links = [(1, i) for i in range(0, 130, 2)] + [(2, 129), (3, None)]
+    root = write_tables(spark, str(tmp_path), BASKETS, cats, links)
+    t = reports._t(spark, root)
+    sets = Counter(tuple(r["items"]) for r in mining.basket_category_sets(t.units(), t.product_names()).collect())
+    even = tuple(f"C{i:03}" for i in range(0, 130, 2))
+    assert sets == {tuple(sorted((*even, "C129"))): 5, even: 1, ("C129",): 2}
+    features = {r.customer_id: r for r in reports.customer_features(spark, root).collect()}
+    assert [features[c].categorias_distintas for c in (1, 4, 5, 6, 8)] == [66, 1, 65, 0, 0]
+    assert [features[c].productos_distintos for c in (1, 4, 5, 6, 8)] == [3, 2, 2, 1, 0]
+
+
+def test_category_sets_without_catalogue(spark, tmp_path):
+    t = reports._t(spark, write_tables(spark, str(tmp_path), BASKETS, [(1, "A")], [(1, None)]))
+    assert mining.basket_category_sets(t.units(), t.product_names()).count() == 0

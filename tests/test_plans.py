@@ -36,3 +36,14 @@ def test_no_python_evaluation(spark, sf001, name):
     p = plan(getattr(reports, name)(spark, sf001))
     for op in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert op not in p
+
+
+def test_customer_features_deal_units_before_pairs_are_kept(spark, sf001):
+    # Pairs of customer and product hardly repeat within a file: kept there, they fill a task's memory.
+    p = plan(reports.customer_features(spark, sf001))
+    assert "REPARTITION_BY_NUM" in p
+
+
+def test_category_suggestions_leave_baskets_in_place(spark, sf001):
+    p = plan(reports.suggest_categories(spark, sf001))
+    assert "basket-products-by-category" not in p and "bought-beside-uncategorised" in p
