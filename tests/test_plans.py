@@ -45,5 +45,7 @@ def test_customer_features_deal_units_before_pairs_are_kept(spark, sf001):
 
 
 def test_category_suggestions_leave_baskets_in_place(spark, sf001):
-    p = plan(reports.suggest_categories(spark, sf001))
-    assert "basket-products-by-category" not in p and "bought-beside-uncategorised" in p
+    # What is written on the way are counts of products, not the units of every basket.
+    written = [set(spark.read.parquet(f).columns) for f in reports.suggest_categories(spark, sf001).inputFiles()
+               if "basket_lines" not in f and "categor" not in f.rsplit("/", 1)[-1]]
+    assert written and all("transaction_id" not in columns for columns in written)
