@@ -4,6 +4,8 @@ brute-force count."""
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +136,30 @@ def test_baskets_reach_any_number_of_categories(spark, tmp_path):
 def test_category_sets_without_catalogue(spark, tmp_path):
     t = reports._t(spark, write_tables(spark, str(tmp_path), BASKETS, [(1, "A")], [(1, None)]))
     assert mining.basket_category_sets(t.units(), t.product_names()).count() == 0
+
+
+@pytest.mark.parametrize("block", [1, 40, 1 << 20])
+def test_pairs_are_added_up_before_they_are_shuffled(block):
+    huge = 2**62
+    sets = [[1, 5, huge], [5, huge], list(range(12)), [1, 5]] * 3
+    batches = [pa.RecordBatch.from_pydict({"items": pa.array(sets[i:i + 5], pa.list_(pa.int64()))}) for i in (0, 5, 10)]
+    found, rows = Counter(), 0
+    for batch in mining.count_pairs(parts=7, block=block)(iter(batches)):
+        for part, packed in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+            assert 0 <= part < 7
+            for a, b, n in np.frombuffer(packed, dtype=np.int64).reshape(3, -1).T.tolist():
+                found[a, b] += n
+                rows += 1
+    assert found == Counter(pair for items in sets for pair in combinations(items, 2))
+    if block > 1000:
+        assert rows == len(found)
+
+
+def test_pair_counts_match_brute_force(spark):
+    sets = [[3, 1, 1, 2], [2, 1], [7], [], [-4, 2**62, 1], [2**62, -4]]
+    baskets = spark.createDataFrame([(items,) for items in sets], "product_ids array<long>")
+    counted = Counter(pair for items in sets for pair in combinations(sorted(set(items)), 2))
+    for least in (1, 2):
+        got = {(r["product_a"], r["product_b"]): r["transacciones"] for r in mining.product_pair_counts(baskets, least).collect()}
+        assert got == {pair: n for pair, n in counted.items() if n >= least}
+    assert mining.product_pair_counts(baskets.limit(0)).collect() == []
