@@ -163,3 +163,11 @@ def test_pair_counts_match_brute_force(spark):
         got = {(r["product_a"], r["product_b"]): r["transacciones"] for r in mining.product_pair_counts(baskets, least).collect()}
         assert got == {pair: n for pair, n in counted.items() if n >= least}
     assert mining.product_pair_counts(baskets.limit(0)).collect() == []
+
+
+def test_recommendations_parse_product_lists_once(spark, sf0001, monkeypatch):
+    # What customers bought comes from the baskets written for the rules, not from the store lines again.
+    read = []
+    monkeypatch.setattr(mining, "recommend_from_rules", lambda units, rules, n: read.extend(units.inputFiles()))
+    reports.recommend_from_rules(spark, sf0001)
+    assert read and not any("basket_lines" in f for f in read)
