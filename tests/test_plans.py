@@ -1,8 +1,12 @@
 """Physical plans: filters and column pruning reach the scan, top-k avoids
 a full sort, and the reports run without Python evaluation."""
 
+import math
+import re
+
 import pytest
 
+from canasta.operators import customers
 from canasta.plans import reports
 
 
@@ -44,6 +48,14 @@ def test_customer_features_deal_units_before_pairs_are_kept(spark, sf001):
     assert "REPARTITION_BY_NUM" in p
 
 
+def test_customer_features_parts_follow_the_units(spark, sf001, monkeypatch):
+    # With a set number of parts, each would grow with the table. A product's customers go to several.
+    monkeypatch.setattr(customers, "UNITS_PER_PART", 100, raising=False)
+    units = reports.kpis(spark, sf001).first()["total_unidades"]
+    dealt = re.search(r"hashpartitioning\(product_id#\w+, share#\w+, (\d+)\), REPARTITION_BY_NUM", plan(reports.customer_features(spark, sf001)))
+    assert dealt and int(dealt[1]) == math.ceil(units / 100)
+
+
 def test_category_suggestions_leave_baskets_in_place(spark, sf001):
     # What is written on the way are counts of products, not the units of every basket.
     written = [set(spark.read.parquet(f).columns) for f in reports.suggest_categories(spark, sf001).inputFiles()
